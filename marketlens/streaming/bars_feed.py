@@ -33,7 +33,7 @@ def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_pa
     staging = f"{store_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
     overwrite_table(merged, staging)
     staged = spark.read.parquet(staging)
-    overwrite_partitions(staged, store_path, ["trade_date"])
+    overwrite_partitions(staged.repartition("trade_date"), store_path, ["trade_date"])
     daily = bars.bar_aggregates(staged)
     bars_out = daily.select(
         "symbol",
@@ -45,7 +45,7 @@ def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_pa
         "volume",
         "print_count",
     ).withColumn("date", F.col("trade_date"))
-    overwrite_partitions(bars_out, bars_path, ["date"])
+    overwrite_partitions(bars_out.repartition("date"), bars_path, ["date"])
     remove_own_folder(spark, staging)
 
 
