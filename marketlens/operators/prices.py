@@ -4,13 +4,13 @@ Vendors re-deliver rows (exact copies) and restate sessions (a later row with
 a larger ``loaded_at``). The current value of a (symbol, trade_date) is the
 delivery with the largest ``loaded_at``.
 
-Partitioning: the deliveries are hash-partitioned by symbol once. The
-de-duplication aggregate, every per-symbol window that follows (lag, moving
-averages, first/last of a period) and every aggregate keyed by symbol and
-period then reuse that partitioning, so a whole analysis costs one shuffle of
-the price table. A symbol's current series holds one row per calendar day, so
-no task ever receives more than a symbol's history, however many symbols
-there are.
+Partitioning: de-duplication is a grouped aggregate on (symbol, trade_date),
+combined partially in each task, so re-delivered copies never pile up in one
+task. The current rows are then hash-partitioned by symbol once; every
+per-symbol window that follows (lag, moving averages, first/last of a period)
+and every aggregate keyed by symbol and period reuse that partitioning. A
+symbol's current series holds one row per calendar day, so no task receives
+more than one symbol's history, however many symbols there are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.partitioning import by_series
+
 PRICE_COLUMNS = [
     "symbol",
     "trade_date",
@@ -38,12 +40,21 @@ def latest_deliveries(deliveries: DataFrame, partition_by_symbol: bool = True) -
 
     The maximum of a struct led by ``loaded_at`` picks the latest delivery and
     is deterministic even among copies. Re-deliveries and older restatements
-    never change the result, whatever their order or partition.
+    never change the result, whatever their order or partition. The aggregate
+    is computed partially in every task before its shuffle, so copies of one
+    session collapse where they are read, however many there are. The
+    de-duplicated rows are then hash-partitioned by symbol for the per-symbol
+    windows that follow (``partition_by_symbol``).
     """
     others = [c for c in PRICE_COLUMNS if c not in ("symbol", "trade_date", "loaded_at")]
-    src = deliveries.repartition("symbol") if partition_by_symbol else deliveries
-    latest = src.groupBy("symbol", "trade_date").agg(F.max(F.struct("loaded_at", *others)).alias("_latest"))
-    return latest.select("symbol", "trade_date", *[F.col(f"_latest.{c}").alias(c) for c in others], F.col("_latest.loaded_at").alias("loaded_at"))
+    latest = deliveries.groupBy("symbol", "trade_date").agg(F.max(F.struct("loaded_at", *others)).alias("_latest"))
+    out = latest.select(
+        "symbol",
+        "trade_date",
+        *[F.col(f"_latest.{c}").alias(c) for c in others],
+        F.col("_latest.loaded_at").alias("loaded_at"),
+    )
+    return by_series(out, "symbol") if partition_by_symbol else out
 
 
 def is_valid(df: DataFrame | None = None) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import trend
+from marketlens.operators.partitioning import by_series
 from marketlens.plans.feed_jobs import read_current_prices, refresh_current_prices
 from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
 from marketlens.streaming.common import file_stream, run_merge
@@ -31,7 +32,7 @@ def _bucket() -> F.Column:
 
 def latest_signals(current: DataFrame) -> DataFrame:
     """Latest session and two-state label of each symbol over its valid current rows."""
-    series = current.where(F.col("is_valid")).select("symbol", "trade_date", "close_price").repartition("symbol")
+    series = by_series(current.where(F.col("is_valid")).select("symbol", "trade_date", "close_price"), "symbol")
     labelled = trend.trend_signal(series)
     return trend.latest_row(labelled.select(*SIGNAL_COLUMNS))
 
