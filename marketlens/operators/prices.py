@@ -44,9 +44,11 @@ def latest_deliveries(deliveries: DataFrame, partition_by_symbol: bool = True) -
     is computed partially in every task before its shuffle, so copies of one
     session collapse where they are read, however many there are. The
     de-duplicated rows are then hash-partitioned by symbol for the per-symbol
-    windows that follow (``partition_by_symbol``).
+    windows that follow (``partition_by_symbol``). Only the columns of
+    ``deliveries`` are carried: select what the analysis needs first, so the
+    scan reads and the shuffle moves nothing else.
     """
-    others = [c for c in PRICE_COLUMNS if c not in ("symbol", "trade_date", "loaded_at")]
+    others = [c for c in deliveries.columns if c not in ("symbol", "trade_date", "loaded_at")]
     latest = deliveries.groupBy("symbol", "trade_date").agg(F.max(F.struct("loaded_at", *others)).alias("_latest"))
     out = latest.select(
         "symbol",
@@ -77,7 +79,7 @@ def reject_reason() -> Column:
 
 def current_prices(deliveries: DataFrame) -> DataFrame:
     """The current row of every (symbol, trade_date) with its ``is_valid`` flag."""
-    return latest_deliveries(deliveries).withColumn("is_valid", is_valid())
+    return latest_deliveries(deliveries.select(*PRICE_COLUMNS)).withColumn("is_valid", is_valid())
 
 
 def rejected_prices(current: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def close_series(deliveries: DataFrame, symbols: list[str] | None = None) -> Dat
     the filter reaches the Parquet scan."""
     if symbols is not None:
         deliveries = deliveries.where(F.col("symbol").isin(symbols))
-    current = latest_deliveries(deliveries.select(*PRICE_COLUMNS))
+    current = latest_deliveries(deliveries.select("symbol", "trade_date", "close_price", "loaded_at"))
     return current.where(F.col("close_price").isNotNull() & (F.col("close_price") > 0)).select(
         "symbol", "trade_date", "close_price"
     )

@@ -97,7 +97,9 @@ def yearly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_returns_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The yearly return repeated once per distinct (session, close) of the year."""
-    rows = returns.with_period_return(closes(spark, base_dir).select("symbol", "trade_date", "close_price").distinct(), "year")
+    # Current rows are unique per (symbol, trade_date), so each row is one
+    # distinct (session, close) pair already; no de-duplication is needed.
+    rows = returns.with_period_return(closes(spark, base_dir), "year")
     ret = pct_change(F.col("last_close"), F.col("first_close"))
     return rows.select(
         "symbol",
