@@ -462,3 +462,98 @@ FROM companies c
 LEFT JOIN sector_codes s ON lower(trim(regexp_replace(c.sector, '^\\s+|\\s+$', '', 'g'))) = lower(s.sector_name)
 WHERE c.sector IS NULL OR c.sector NOT IN (SELECT sector_name FROM sector_codes)
 """
+
+# Holding the first-ranked sectors of each benchmark session over the next
+# session. The means and the compounding are in floating point here, so this
+# statement is compared with a tolerance, not exactly.
+SECTOR_ROTATION_BACKTEST = f"""
+WITH h AS ({SECTOR_ROTATION_HISTORY}),
+     {CURRENT}, {SERIES}, {RETURNS}, {MOVING},
+     nx AS (SELECT trade_date AS signal_date, LEAD(trade_date) OVER (ORDER BY trade_date) AS hold_date
+            FROM mv WHERE symbol = 'XMKT'),
+     picks AS (SELECT nx.hold_date, h.sector FROM h JOIN nx ON h.trade_date = nx.signal_date WHERE nx.hold_date IS NOT NULL),
+     r AS (SELECT rt.trade_date, co.sector, {RET_DOUBLE} AS ret FROM rt JOIN companies co ON co.symbol = rt.symbol
+           WHERE rt.pc IS NOT NULL AND co.sector IS NOT NULL),
+     d AS (SELECT r.trade_date, COUNT(DISTINCT r.sector) AS sectors, COUNT(*) AS symbols, AVG(r.ret) AS avg_ret
+           FROM r JOIN picks p ON p.hold_date = r.trade_date AND p.sector = r.sector GROUP BY r.trade_date)
+SELECT trade_date, sectors, symbols, ROUND(avg_ret, 4) AS avg_daily_return_pct,
+       ROUND((EXP(SUM(LN(1 + avg_ret / 100)) OVER (ORDER BY trade_date)) - 1) * 100, 4) AS cumulative_return_pct
+FROM d
+"""
+
+# ---------------------------------------------------------- index exports
+
+
+def _level(col: str) -> str:
+    return f"TRY_CAST(replace(trim({col}), ',', '') AS DECIMAL(12,2))"
+
+
+INDEX_LINES = (
+    "ln AS (SELECT DISTINCT * FROM index_levels),"
+    " pl AS (SELECT *,"
+    " CAST(CASE WHEN export_format = 'v1' AND TRY_CAST(split_part(trim(date_text), '/', 3) AS INTEGER) <= 12"
+    " THEN TRY_STRPTIME(trim(date_text), '%Y/%d/%m') ELSE TRY_STRPTIME(trim(date_text), '%Y/%m/%d') END AS DATE) AS trade_date,"
+    f" {_level('open_text')} AS open_price, {_level('high_text')} AS high_price,"
+    f" {_level('low_text')} AS low_price, {_level('close_text')} AS close_price FROM ln),"
+    " rs AS (SELECT *, CASE WHEN close_price IS NULL THEN 'bad_close'"
+    " WHEN export_format NOT IN ('v1', 'v2') OR trade_date IS NULL OR open_price IS NULL OR high_price IS NULL"
+    " OR low_price IS NULL THEN 'bad_field' END AS own_reason FROM pl),"
+    " ok AS (SELECT *, COUNT(*) OVER (PARTITION BY index_code, trade_date) AS lines FROM rs WHERE own_reason IS NULL)"
+)
+
+INDEX_LEVELS_INGEST = f"""
+WITH {INDEX_LINES}
+SELECT index_code, trade_date, open_price, high_price, low_price, close_price FROM ok WHERE lines = 1
+"""
+
+INDEX_LEVELS_REJECTS = f"""
+WITH {INDEX_LINES}
+SELECT index_code, export_format, date_text, close_text, own_reason AS reason FROM rs WHERE own_reason IS NOT NULL
+UNION ALL
+SELECT index_code, export_format, date_text, close_text, 'conflict' AS reason FROM ok WHERE lines > 1
+"""
+
+INDEX_SERIES = (
+    f"{INDEX_LINES},"
+    " ix AS (SELECT index_code AS symbol, trade_date, close_price, CAST(close_price * 100 AS HUGEINT) AS c FROM ok WHERE lines = 1),"
+    " ixr AS (SELECT *, LAG(c) OVER (PARTITION BY symbol ORDER BY trade_date) AS pc,"
+    " LAG(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM ix)"
+)
+
+INDEX_DAILY_RETURNS = f"""
+WITH {INDEX_SERIES}
+SELECT symbol AS index_code, trade_date, close_price, prev_close, {R2_RET} AS daily_return_pct FROM ixr
+"""
+
+INDEX_MONTHLY_RETURNS = f"""
+WITH {INDEX_SERIES},
+     fl AS (SELECT symbol, {month()} AS period_start, ARG_MIN(c, trade_date) AS fc, ARG_MAX(c, trade_date) AS lc FROM ix GROUP BY 1, 2)
+SELECT symbol AS index_code, period_start AS month_start, {r_ratio("(lc - fc) * 100", "fc")} AS monthly_return FROM fl
+"""
+
+INDEX_YEARLY_RETURNS = f"""
+WITH {INDEX_SERIES},
+     fl AS (SELECT symbol, {year()} AS period_start, ARG_MIN(c, trade_date) AS fc, ARG_MAX(c, trade_date) AS lc FROM ix GROUP BY 1, 2)
+SELECT symbol AS index_code, period_start AS year_start, CAST(fc AS DOUBLE) / 100 AS year_open,
+       CAST(lc AS DOUBLE) / 100 AS year_close, {r_ratio("(lc - fc) * 100", "fc")} AS yearly_return_pct FROM fl
+"""
+
+INDEX_MA_CROSS_SIGNAL = f"""
+WITH {INDEX_SERIES},
+     mv AS (SELECT *,
+       SUM(c) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS s50,
+       COUNT(c) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n50,
+       SUM(c) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS s200,
+       COUNT(c) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS n200 FROM ix),
+     s AS (SELECT symbol AS index_code, trade_date, close_price, {MA50} AS ma_50, {MA200} AS ma_200 FROM mv)
+SELECT *, CASE WHEN ma_50 > ma_200 THEN 'Golden Cross (Bullish)' WHEN ma_50 < ma_200 THEN 'Death Cross (Bearish)'
+               ELSE 'Neutral' END AS signal FROM s
+"""
+
+INDEX_MONTHLY_REGIME = f"""
+WITH {INDEX_SERIES},
+     rg AS (SELECT symbol AS index_code, {month()} AS month_start,
+                   {r_ratio('(MAX(c) - MIN(c)) * 100', 'MIN(c)')} AS monthly_return FROM ix GROUP BY 1, 2)
+SELECT *, CASE WHEN monthly_return > 2 THEN 'Bull Month' WHEN monthly_return < -2 THEN 'Bear Month' ELSE 'Flat Month' END
+  AS market_regime FROM rg
+"""
