@@ -557,3 +557,12 @@ WITH {INDEX_SERIES},
 SELECT *, CASE WHEN monthly_return > 2 THEN 'Bull Month' WHEN monthly_return < -2 THEN 'Bear Month' ELSE 'Flat Month' END
   AS market_regime FROM rg
 """
+
+INDEX_DATE_REPAIR = """
+SELECT index_code, export_format, date_text,
+       CAST(CASE WHEN export_format = 'v1' AND TRY_CAST(split_part(trim(date_text), '/', 3) AS INTEGER) <= 12
+                 THEN TRY_STRPTIME(trim(date_text), '%Y/%d/%m') ELSE TRY_STRPTIME(trim(date_text), '%Y/%m/%d') END AS DATE)
+         AS trade_date,
+       COALESCE(export_format = 'v1' AND TRY_CAST(split_part(trim(date_text), '/', 3) AS INTEGER) <= 12, FALSE) AS day_first
+FROM (SELECT DISTINCT index_code, export_format, date_text FROM index_levels)
+"""

@@ -15,6 +15,7 @@ manifest lists each written table with its row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from marketlens.plans import rotation_reports as rot
 from marketlens.plans.feed_reports import (
     index_daily_returns,
     index_ma_cross_signal,
+    index_monthly_regime,
     index_monthly_returns,
     index_yearly_returns,
 )
@@ -94,6 +96,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "index_monthly_returns": index_monthly_returns,
     "index_yearly_returns": index_yearly_returns,
     "index_ma_cross_signal": index_ma_cross_signal,
+    "index_monthly_regime": index_monthly_regime,
+    "sector_rotation_backtest": rot.sector_rotation_backtest,
 }
 
 
@@ -134,12 +138,21 @@ def refresh_current_tables(spark: SparkSession, base_dir: str, current_dir: str)
     ]
 
 
-def run_refresh(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Run both steps and return the manifest (table, rows) of what was written."""
+def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, parallel_reports: int = 4) -> DataFrame:
+    """Run both steps and return the manifest (table, rows) of what was written.
+
+    The reports are independent of each other, so up to ``parallel_reports``
+    of them are submitted at once from driver threads; Spark runs their jobs
+    side by side and the cluster stays busy while small reports finish.
+    """
     current_dir = f"{out_dir}/current"
     written = [f"current/{t}" for t in refresh_current_tables(spark, base_dir, current_dir)]
-    for name, report in REPORTS.items():
-        overwrite_table(report(spark, current_dir), f"{out_dir}/reports/{name}")
-        written.append(f"reports/{name}")
+
+    def rebuild(name: str) -> str:
+        overwrite_table(REPORTS[name](spark, current_dir), f"{out_dir}/reports/{name}")
+        return f"reports/{name}"
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written += list(pool.map(rebuild, REPORTS))
     counts = [(t, spark.read.parquet(f"{out_dir}/{t}").count()) for t in written]
     return spark.createDataFrame(counts, "table string, rows bigint").orderBy(F.col("table"))
