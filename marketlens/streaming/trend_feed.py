@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import trend
 from marketlens.operators.partitioning import by_series
-from marketlens.plans.feed_jobs import read_current_prices, refresh_current_prices
+from marketlens.plans.feed_jobs import refresh_current_prices
 from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
 from marketlens.streaming.common import file_stream, run_merge
 
@@ -37,12 +37,34 @@ def latest_signals(current: DataFrame) -> DataFrame:
     return trend.latest_row(labelled.select(*SIGNAL_COLUMNS))
 
 
+SLOW = 200  # rows in the slow moving average: the trailing window the label depends on
+
+
+def touched_series(spark: SparkSession, batch: DataFrame, current_path: str) -> DataFrame:
+    """Current rows of the symbols a batch touched, as much as their labels need.
+
+    A symbol's latest label depends only on its last ``SLOW`` valid rows. Rows
+    from the year before the batch's latest year onward are read first
+    (partition pruning on year); a symbol with at least ``SLOW`` valid rows
+    there has its whole trailing window inside them. Only the other touched
+    symbols (new listings, sparse series) are read over their full history.
+    """
+    touched = batch.select("symbol").distinct()
+    since = batch.agg(F.max(F.year("trade_date"))).first()[0] - 1
+    table = spark.read.parquet(current_path)
+    recent = table.where(F.col("year") >= since).join(touched, "symbol", "left_semi").where(F.col("is_valid"))
+    deep = recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW).select("symbol")
+    shallow = touched.join(deep, "symbol", "left_anti")
+    full = table.join(shallow, "symbol", "left_semi").where(F.col("is_valid"))
+    columns = ["symbol", "trade_date", "close_price", "is_valid"]
+    return recent.join(deep, "symbol", "left_semi").select(*columns).unionByName(full.select(*columns))
+
+
 def merge_signals(spark: SparkSession, batch: DataFrame, current_path: str, quarantine_path: str, signal_path: str) -> None:
     """Fold one batch of deliveries into the current table and refresh the labels it touches."""
     refresh_current_prices(spark, batch, current_path, quarantine_path)
     touched = batch.select("symbol").distinct().withColumn("bucket", _bucket())
-    current = read_current_prices(spark, current_path).join(touched.select("symbol"), "symbol", "left_semi")
-    fresh = latest_signals(current).withColumn("bucket", _bucket())
+    fresh = latest_signals(touched_series(spark, batch, current_path)).withColumn("bucket", _bucket())
     if table_exists(spark, signal_path):
         buckets = F.broadcast(touched.select("bucket").distinct())  # at most BUCKETS rows
         kept = (
