@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import labels
 from marketlens.functions.dates import period_start
-from marketlens.functions.numeric import exact_mean, pct_change, rounded
+from marketlens.functions.numeric import exact_mean, pct_change
 
 KEYS = ("symbol",)
 
@@ -158,7 +158,3 @@ def rank_periods(stats: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         "volatility_rank", F.rank().over(w_vol).cast("bigint")
     )
 
-
-def to_double(col: str, digits: int):
-    """Shorthand used by report queries: r``digits`` of a column as a double."""
-    return rounded(F.col(col), digits)

@@ -9,8 +9,6 @@ rewrites only the buckets of the symbols it touched.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators import trend
 from marketlens.operators.partitioning import by_series
 from marketlens.plans.feed_jobs import refresh_current_prices
-from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
+from marketlens.sinks.tables import overwrite_partitions, replace_touched_partitions, table_exists
 from marketlens.streaming.common import file_stream, run_merge
 
 BUCKETS = 64
@@ -73,11 +71,7 @@ def merge_signals(spark: SparkSession, batch: DataFrame, current_path: str, quar
             .join(touched.select("symbol"), "symbol", "left_anti")
             .select(*SIGNAL_COLUMNS, "bucket")
         )
-        fresh = kept.unionByName(fresh)
-        staging = f"{signal_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-        overwrite_table(fresh, staging)
-        overwrite_partitions(spark.read.parquet(staging), signal_path, ["bucket"])
-        remove_own_folder(spark, staging)
+        replace_touched_partitions(spark, kept.unionByName(fresh), buckets, signal_path, "bucket")
     else:
         overwrite_partitions(fresh, signal_path, ["bucket"])
 

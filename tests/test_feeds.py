@@ -204,3 +204,17 @@ def test_current_prices_keep_latest_delivery(spark):
             for v, h in [(10, 0), (12, 5), (11, 2), (12, 5)]]
     cur = prices.current_prices(spark.createDataFrame(rows, frames.PRICE_SCHEMA)).collect()
     assert len(cur) == 1 and cur[0]["close_price"] == D("12.00")
+
+
+def test_company_table_merge_is_idempotent(spark):
+    companies, msgs = _random_feed(11, n_companies=40, n_messages=120)
+    co = spark.createDataFrame(companies, frames.COMPANY_SCHEMA)
+    first = spark.createDataFrame(msgs[:30], frames.UPDATE_SCHEMA)
+    every = spark.createDataFrame(msgs, frames.UPDATE_SCHEMA)
+    path = tempfile.mkdtemp(prefix="companies-") + "/companies"
+    feed_jobs.apply_fundamentals(co, first, path)
+    feed_jobs.apply_fundamentals(co, every, path)
+    feed_jobs.apply_fundamentals(co, every, path)
+    got = sorted(tuple(r) for r in feed_jobs.read_companies(spark, path).collect())
+    want = sorted(tuple(r) for r in fundamentals.apply_updates(co, every).collect())
+    assert got == want
