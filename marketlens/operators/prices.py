@@ -49,16 +49,32 @@ def latest_deliveries(deliveries: DataFrame, partition_by_symbol: bool = True) -
     scan reads and the shuffle moves nothing else.
     """
     others = [c for c in deliveries.columns if c not in ("symbol", "trade_date", "loaded_at")]
-    latest = deliveries.groupBy("symbol", "trade_date").agg(F.max(F.struct("loaded_at", *others)).alias("_latest"))
-    out = latest.select(
-        "symbol",
-        "trade_date",
-        *[F.col(f"_latest.{c}").alias(c) for c in others],
-        F.col("_latest.loaded_at").alias("loaded_at"),
-    )
+    types = dict(deliveries.dtypes)
+    if all(_fixed_width(types[c]) for c in others):
+        # Fixed-width values: ``max_by`` keeps its buffer in Spark's hash
+        # aggregation map (a struct maximum would need a sort-based
+        # aggregate). Ties on loaded_at are exact copies, so every column
+        # comes from the same delivery.
+        out = deliveries.groupBy("symbol", "trade_date").agg(
+            *[F.max_by(c, "loaded_at").alias(c) for c in others], F.max("loaded_at").alias("loaded_at")
+        )
+    else:
+        latest = deliveries.groupBy("symbol", "trade_date").agg(F.max(F.struct("loaded_at", *others)).alias("_latest"))
+        out = latest.select(
+            "symbol",
+            "trade_date",
+            *[F.col(f"_latest.{c}").alias(c) for c in others],
+            F.col("_latest.loaded_at").alias("loaded_at"),
+        )
     return by_series(out, "symbol") if partition_by_symbol else out
 
 
+def _fixed_width(dtype: str) -> bool:
+    if dtype.startswith("decimal("):
+        return int(dtype[len("decimal("):].split(",")[0]) <= 18
+    return dtype in ("bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "date", "timestamp", "timestamp_ntz")
+
+
 def is_valid(df: DataFrame | None = None) -> Column:
     """A current row is valid when its close is present and positive and,
     where open, high and low are all present, low does not exceed high."""
