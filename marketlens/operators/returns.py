@@ -64,21 +64,12 @@ def return_stats(series: DataFrame, unit: str = "month", keys: Sequence[str] = K
 def period_first_last(series: DataFrame, unit: str = "month", keys: Sequence[str] = KEYS) -> DataFrame:
     """First and last close of each series in each period.
 
-    One hash aggregate: the minimum and maximum of (trade_date, close) structs
+    One hash aggregate: ``min_by`` and ``max_by`` on the (unique) trade date
     pick the earliest and latest rows without sorting the period.
     """
-    return (
-        series.groupBy(*keys, period_start("trade_date", unit).alias(f"{unit}_start"))
-        .agg(
-            F.min(F.struct("trade_date", "close_price")).alias("_first"),
-            F.max(F.struct("trade_date", "close_price")).alias("_last"),
-        )
-        .select(
-            *keys,
-            f"{unit}_start",
-            F.col("_first.close_price").alias("first_close"),
-            F.col("_last.close_price").alias("last_close"),
-        )
+    return series.groupBy(*keys, period_start("trade_date", unit).alias(f"{unit}_start")).agg(
+        F.min_by("close_price", "trade_date").alias("first_close"),
+        F.max_by("close_price", "trade_date").alias("last_close"),
     )
 
 
