@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ def run_merge(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.queryName(name).foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    # A fresh suffix keeps names unique when several loaders run in one session.
+    writer = stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
