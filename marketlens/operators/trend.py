@@ -24,20 +24,24 @@ from marketlens.functions import labels
 from marketlens.operators.returns import KEYS, series_window, with_daily_return
 
 
-def _frame(rows: int, keys: Sequence[str]):
-    return series_window(keys).rowsBetween(-(rows - 1), Window.currentRow)
-
-
 def with_moving_sums(series: DataFrame, windows: Sequence[int] = (50, 200), keys: Sequence[str] = KEYS) -> DataFrame:
     """Add ``sum_N`` and ``cnt_N``: the exact decimal sum and the count of the
-    closes in this row and up to N-1 preceding rows. All frames share one
-    window specification, so Spark sorts each series once."""
-    out = series
+    closes in this row and up to N-1 preceding rows.
+
+    A sliding frame would add up to N closes again for every row. Instead the
+    running sum is taken once (a single pass per series) and the running sum
+    N rows back is subtracted: exact in decimal, and linear in the rows
+    whatever N is. Both window steps share one partitioning and one order,
+    so Spark sorts each series once.
+    """
+    w = series_window(keys)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = series.withColumn("_cum", F.sum("close_price").over(running)).withColumn("_row", F.row_number().over(w))
     for n in windows:
-        out = out.withColumn(f"sum_{n}", F.sum("close_price").over(_frame(n, keys))).withColumn(
-            f"cnt_{n}", F.count("close_price").over(_frame(n, keys))
+        out = out.withColumn(f"sum_{n}", F.col("_cum") - F.coalesce(F.lag("_cum", n).over(w), F.lit(0))).withColumn(
+            f"cnt_{n}", F.least(F.col("_row"), F.lit(n)).cast("bigint")
         )
-    return out
+    return out.drop("_cum", "_row")
 
 
 def mean_col(n: int):
