@@ -23,13 +23,13 @@ PRINT_SCHEMA = (
 )
 INDEX_SCHEMA = "index_code string, export_format string, date_text string, open_text string, high_text string, low_text string, close_text string"
 
-T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+BASE_TIME = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 
 def companies(spark, rows):
     """rows: (name, sector, cap, pe, yield); ids and symbols are generated."""
     data = [
-        (i + 1, f"S{i:04d}", name, sector, _d(cap), _d(pe), _d(yld), T0)
+        (i + 1, f"S{i:04d}", name, sector, _d(cap), _d(pe), _d(yld), BASE_TIME)
         for i, (name, sector, cap, pe, yld) in enumerate(rows)
     ]
     return spark.createDataFrame(data, COMPANY_SCHEMA)
@@ -38,14 +38,14 @@ def companies(spark, rows):
 def closes(spark, values, symbol="AAA", start=dt.date(2024, 1, 1)):
     """One delivery per consecutive day with the given closes."""
     data = [
-        (symbol, start + dt.timedelta(days=i), None, None, None, _d(v), 100, "eod_vendor_a", T0)
+        (symbol, start + dt.timedelta(days=i), None, None, None, _d(v), 100, "eod_vendor_a", BASE_TIME)
         for i, v in enumerate(values)
     ]
     return spark.createDataFrame(data, PRICE_SCHEMA)
 
 
 def dated_closes(spark, pairs, symbol="AAA"):
-    data = [(symbol, d, None, None, None, _d(v), 100, "eod_vendor_a", T0) for d, v in pairs]
+    data = [(symbol, d, None, None, None, _d(v), 100, "eod_vendor_a", BASE_TIME) for d, v in pairs]
     return spark.createDataFrame(data, PRICE_SCHEMA)
 
 

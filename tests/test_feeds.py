@@ -139,7 +139,7 @@ def test_v1_and_v2_exports_agree(spark):
 
 
 def test_price_refresh_is_idempotent_and_ignores_older_rows(spark):
-    t = frames.T0
+    t = frames.BASE_TIME
     base = [
         ("AAA", dt.date(2023, 12, 29), None, None, None, D("10.00"), 1, "eod_vendor_a", t),
         ("AAA", dt.date(2024, 1, 2), None, None, None, D("11.00"), 1, "eod_vendor_a", t),
@@ -199,7 +199,7 @@ def test_csv_round_trip_with_swapped_dates(spark):
 
 
 def test_current_prices_keep_latest_delivery(spark):
-    t = frames.T0
+    t = frames.BASE_TIME
     rows = [("AAA", dt.date(2024, 1, 2), None, None, None, D(str(v)), 1, "eod_vendor_a", t + dt.timedelta(hours=h))
             for v, h in [(10, 0), (12, 5), (11, 2), (12, 5)]]
     cur = prices.current_prices(spark.createDataFrame(rows, frames.PRICE_SCHEMA)).collect()

@@ -12,7 +12,7 @@ from marketlens.streaming import trend_feed
 
 
 def _rows(symbol, start, n, step_days, base):
-    t = frames.T0
+    t = frames.BASE_TIME
     return [
         (symbol, start + dt.timedelta(days=i * step_days), None, None, None, D(base + (i * 7) % 11), 1, "eod_vendor_a", t)
         for i in range(n)
@@ -25,8 +25,8 @@ def test_touched_series_gives_the_full_recomputation(spark):
     out = tempfile.mkdtemp(prefix="trend-")
     deliveries = spark.createDataFrame(dense + sparse, frames.PRICE_SCHEMA)
     feed_jobs.refresh_current_prices(spark, deliveries, f"{out}/current", f"{out}/quarantine")
-    late = spark.createDataFrame([dense[-1][:5] + (D("500.00"),) + dense[-1][6:8] + (frames.T0 + dt.timedelta(days=9),),
-                                  sparse[-3][:5] + (D("1.00"),) + sparse[-3][6:8] + (frames.T0 + dt.timedelta(days=9),)],
+    late = spark.createDataFrame([dense[-1][:5] + (D("500.00"),) + dense[-1][6:8] + (frames.BASE_TIME + dt.timedelta(days=9),),
+                                  sparse[-3][:5] + (D("1.00"),) + sparse[-3][6:8] + (frames.BASE_TIME + dt.timedelta(days=9),)],
                                  frames.PRICE_SCHEMA)
     feed_jobs.refresh_current_prices(spark, late, f"{out}/current", f"{out}/quarantine")
     partial = sorted(trend_feed.latest_signals(trend_feed.touched_series(spark, late, f"{out}/current")).collect())
