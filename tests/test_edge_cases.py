@@ -1,4 +1,4 @@
-"""Hand-computed cases for the rules that are easy to get wrong."""
+"""Hand-computed cases for the rules that are easy to get wrong (all inputs made up)."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -146,3 +146,47 @@ def test_keyed_run_equals_single_series_runs(spark):
     both = sorted(trend.trend_signal(prices.close_series(a.unionByName(b))).collect())
     single = sorted(trend.trend_signal(prices.close_series(a)).collect() + trend.trend_signal(prices.close_series(b)).collect())
     assert both == single
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import os
+
+    from marketlens.plans import market_reports, price_reports
+
+    base = os.path.join(data_root, "sf0.001")
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    sorted(market_reports.daily_bars(spark, base).collect()),
+                    sorted(market_reports.traded_symbols_per_day(spark, base).collect()),
+                    sorted(price_reports.monthly_returns(spark, base).collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
+
+
+def test_utc_date_of_instants_and_naive_times(spark):
+    from marketlens.functions.dates import utc_date
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 23:30 UTC on 2 March is 18:30 in New York: still 2 March in UTC.
+        df = spark.sql(
+            "SELECT TIMESTAMP_LTZ'2024-03-02 23:30:00Z' AS ltz, TIMESTAMP_NTZ'2024-03-02 23:30:00' AS ntz, "
+            "TIMESTAMP_LTZ'2024-03-03 02:30:00Z' AS late"
+        )
+        row = df.select(
+            utc_date("ltz", df.schema["ltz"].dataType).alias("a"),
+            utc_date("ntz", df.schema["ntz"].dataType).alias("b"),
+            utc_date("late", df.schema["late"].dataType).alias("c"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert (row["a"], row["b"], row["c"]) == (dt.date(2024, 3, 2), dt.date(2024, 3, 2), dt.date(2024, 3, 3))
