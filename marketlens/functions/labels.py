@@ -35,14 +35,13 @@ def valuation_band(pe: Column, cheap_below=15, dear_above=25) -> Column:
     )
 
 
-def pe_bucket(pe: Column, low=10, mid=20, high=40) -> Column:
-    """Histogram bucket of a P/E; NULL lands in the last bucket."""
-    return (
-        F.when(pe < low, PE_LOW)
-        .when(pe <= mid, PE_MID)
-        .when(pe <= high, PE_HIGH)
-        .otherwise(PE_VERY_HIGH)
-    )
+def pe_bucket(pe: Column, low=10, mid=20, high=40, null_label: str | None = None) -> Column:
+    """Histogram bucket of a P/E. NULL lands in the last bucket unless
+    ``null_label`` names a bucket of its own."""
+    bucket = F.when(pe < low, PE_LOW).when(pe <= mid, PE_MID).when(pe <= high, PE_HIGH).otherwise(PE_VERY_HIGH)
+    if null_label is None:
+        return bucket
+    return F.when(pe.isNull(), F.lit(null_label)).otherwise(bucket)
 
 
 def three_state(fast: Column, slow: Column, up=GOLDEN_CROSS, down=DEATH_CROSS, flat=NEUTRAL) -> Column:

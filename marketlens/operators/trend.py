@@ -44,21 +44,29 @@ def with_moving_sums(series: DataFrame, windows: Sequence[int] = (50, 200), keys
     return out.drop("_cum", "_row")
 
 
-def mean_col(n: int):
-    """The exact trailing mean of ``n`` rows from ``with_moving_sums``."""
-    return F.try_divide(F.col(f"sum_{n}"), F.col(f"cnt_{n}"))
+def mean_col(n: int, full_window: bool = False):
+    """The exact trailing mean of ``n`` rows from ``with_moving_sums``. With
+    ``full_window`` the mean is NULL until the window holds ``n`` closes
+    (by default the first rows average fewer)."""
+    mean = F.try_divide(F.col(f"sum_{n}"), F.col(f"cnt_{n}"))
+    return F.when(F.col(f"cnt_{n}") >= n, mean) if full_window else mean
 
 
-def moving_average(series: DataFrame, n: int = 50, keys: Sequence[str] = KEYS) -> DataFrame:
+def moving_average(series: DataFrame, n: int = 50, keys: Sequence[str] = KEYS, full_window: bool = False) -> DataFrame:
     """Add ``ma_N``, the exact mean close over this row and up to N-1 before it."""
-    return with_moving_sums(series, (n,), keys).withColumn(f"ma_{n}", mean_col(n)).drop(f"sum_{n}", f"cnt_{n}")
+    return with_moving_sums(series, (n,), keys).withColumn(f"ma_{n}", mean_col(n, full_window)).drop(f"sum_{n}", f"cnt_{n}")
 
 
-def cross_signal(series: DataFrame, fast: int = 50, slow: int = 200, keys: Sequence[str] = KEYS) -> DataFrame:
+def cross_signal(
+    series: DataFrame, fast: int = 50, slow: int = 200, keys: Sequence[str] = KEYS, full_window: bool = False
+) -> DataFrame:
     """Add the means rounded to cents (``ma_fast``, ``ma_slow`` as decimals)
-    and the three-state ``signal`` comparing them."""
+    and the three-state ``signal`` comparing them. With ``full_window`` a mean
+    is NULL until its window is full, so the warm-up days are 'Neutral'."""
     out = with_moving_sums(series, (fast, slow), keys)
-    out = out.withColumn("ma_fast", F.round(mean_col(fast), 2)).withColumn("ma_slow", F.round(mean_col(slow), 2))
+    out = out.withColumn("ma_fast", F.round(mean_col(fast, full_window), 2)).withColumn(
+        "ma_slow", F.round(mean_col(slow, full_window), 2)
+    )
     return out.withColumn("signal", labels.three_state(F.col("ma_fast"), F.col("ma_slow"))).drop(
         f"sum_{fast}", f"cnt_{fast}", f"sum_{slow}", f"cnt_{slow}"
     )

@@ -190,3 +190,14 @@ def test_utc_date_of_instants_and_naive_times(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert (row["a"], row["b"], row["c"]) == (dt.date(2024, 3, 2), dt.date(2024, 3, 2), dt.date(2024, 3, 3))
+
+
+def test_opt_in_full_window_and_null_bucket(spark):
+    series = prices.close_series(frames.closes(spark, list(range(1, 61))))
+    full = {r["signal"]: r["n"] for r in trend.cross_signal(series, full_window=True).groupBy("signal").agg(F.count("*").alias("n")).collect()}
+    assert full == {"Neutral": 60}  # the 200-row window never fills
+    ma = [r["ma_50"] for r in trend.moving_average(series, 50, full_window=True).orderBy("trade_date").collect()]
+    assert ma[48] is None and ma[49] == D("25.5")
+    co = frames.companies(spark, [("a", "X", 1, None, 1), ("b", "X", 1, 50, 1)])
+    hist = {r["pe_bucket"]: r["companies_count"] for r in cops.pe_histogram(co, null_label="No P/E").collect()}
+    assert hist == {"No P/E": 1, "Very High P/E (>40)": 1}
