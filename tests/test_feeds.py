@@ -185,16 +185,17 @@ def test_bars_match_brute_force(spark):
 
 
 def test_csv_round_trip_with_swapped_dates(spark):
-    series = frames.closes(spark, [100 + i for i in range(40)], start=dt.date(2024, 1, 1)).select(
-        "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price"
+    two = frames.closes(spark, [100 + i for i in range(40)], start=dt.date(2024, 1, 1)).unionByName(
+        frames.closes(spark, [50 + i for i in range(30)], symbol="BBB", start=dt.date(2024, 2, 1))
     )
+    series = two.select("symbol", "trade_date", "open_price", "high_price", "low_price", "close_price")
     series = series.fillna(0, ["open_price", "high_price", "low_price"])
     for swap in (False, True):
         path = tempfile.mkdtemp(prefix="csv-") + "/prices"
         write_prices_csv(series, path, swap_small_days=swap)
-        back = read_prices_csv(spark, path, symbol="AAA", repair_swapped_dates=swap)
+        back = read_prices_csv(spark, path, repair_swapped_dates=swap)
         assert sorted(back.collect()) == sorted(series.collect())
-    literal = read_prices_csv(spark, path, symbol="AAA", repair_swapped_dates=False)
+    literal = read_prices_csv(spark, path, repair_swapped_dates=False)
     assert sorted(literal.collect()) != sorted(series.collect())
 
 
