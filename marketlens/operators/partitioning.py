@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def by_series(df: DataFrame, *keys: str) -> DataFrame:
@@ -16,3 +17,9 @@ def by_series(df: DataFrame, *keys: str) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
+
+
+def hash_bucket(column: str, buckets: int) -> F.Column:
+    """A stable bucket number in [0, buckets) for a key column, used to
+    partition current tables so a merge rewrites only the buckets it touches."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")

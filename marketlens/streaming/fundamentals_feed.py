@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import fundamentals
+from marketlens.operators.partitioning import hash_bucket
 from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
 from marketlens.streaming.common import file_stream, run_merge
 
@@ -24,7 +25,7 @@ BUCKETS = 64
 
 
 def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("company_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    return hash_bucket("company_id", BUCKETS).alias("bucket")
 
 
 def merge_messages(spark: SparkSession, batch: DataFrame, summary_path: str) -> None:

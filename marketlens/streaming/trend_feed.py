@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import trend
-from marketlens.operators.partitioning import by_series
+from marketlens.operators.partitioning import by_series, hash_bucket
 from marketlens.plans.feed_jobs import refresh_current_prices
 from marketlens.sinks.tables import overwrite_partitions, replace_touched_partitions, table_exists
 from marketlens.streaming.common import file_stream, run_merge
@@ -25,7 +25,7 @@ SIGNAL_COLUMNS = ["symbol", "trade_date", "market_signal"]
 
 
 def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    return hash_bucket("symbol", BUCKETS).alias("bucket")
 
 
 def latest_signals(current: DataFrame) -> DataFrame:
