@@ -93,9 +93,15 @@ def reject_reason() -> Column:
     )
 
 
-def current_prices(deliveries: DataFrame) -> DataFrame:
-    """The current row of every (symbol, trade_date) with its ``is_valid`` flag."""
-    return latest_deliveries(deliveries.select(*PRICE_COLUMNS)).withColumn("is_valid", is_valid())
+def current_prices(deliveries: DataFrame, partition_by_symbol: bool = True) -> DataFrame:
+    """The current row of every (symbol, trade_date) with its ``is_valid`` flag.
+
+    Pass ``partition_by_symbol=False`` when the rows go straight to a table
+    writer: per-symbol windows are not run on them, so the extra shuffle by
+    symbol would move the whole table for nothing.
+    """
+    latest = latest_deliveries(deliveries.select(*PRICE_COLUMNS), partition_by_symbol)
+    return latest.withColumn("is_valid", is_valid())
 
 
 def rejected_prices(current: DataFrame) -> DataFrame:
