@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are written for; applied by ``build_session`` and by
 # ``tune`` on an existing session.
@@ -49,3 +49,23 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
     return f"{work_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small, reused frame once and cut its lineage.
+
+    Meant for frames bounded by construction that several jobs of one query
+    read, such as the benchmark's series (one row per session): a size check
+    and the main job, or several branches of one plan, then read the stored
+    rows instead of re-scanning the inputs they came from. The rows are
+    written as a reliable checkpoint under ``spark.checkpoint.dir``, a shared
+    folder, so a lost executor does not lose them. Without a checkpoint
+    folder the frame is returned unchanged and simply recomputed.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -43,10 +43,20 @@ def test_no_python_and_no_cartesian_product(spark, base, report):
 
 
 def test_benchmark_filter_reaches_the_scan(spark, base):
-    plan = plan_text(rot.sector_rotation_rank(spark, base))
+    from marketlens.operators.prices import benchmark_series
+    from marketlens.sources.tables import read_table
+
+    plan = plan_text(benchmark_series(read_table(spark, base, "daily_prices")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(symbol,XMKT\)", plan)
 
 
+def test_rotation_reports_read_the_stored_benchmark(spark, base):
+    # The benchmark series is stored once, so the report's own plan does not
+    # scan the price deliveries again.
+    plan = plan_text(rot.sector_rotation_rank(spark, base))
+    assert "daily_prices.parquet" not in plan
+
+
 def test_columns_are_pruned_at_the_scan(spark, base):
     plan = plan_text(px.monthly_avg_close(spark, base))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
