@@ -149,3 +149,39 @@ def rank_periods(stats: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         "volatility_rank", F.rank().over(w_vol).cast("bigint")
     )
 
+
+
+def period_drawdown(series: DataFrame, unit: str = "year", keys: Sequence[str] = KEYS, value: str = "close_price") -> DataFrame:
+    """Largest peak-to-trough fall of ``value`` within each series and period.
+
+    Peak and trough are sessions of the same period, the peak no later than
+    the trough. Returns per series and period: ``{unit}_start``, ``sessions``,
+    ``peak_date``, ``trough_date`` and ``drawdown`` = trough / peak - 1
+    (non-positive; 0 when the value never fell; exact for decimal values).
+    Among equal falls the earliest trough wins; among equal peaks before it,
+    the latest.
+
+    The running peak is a window over one series' period, and the series are
+    already partitioned by their keys, so neither step shuffles again.
+    """
+    period = f"{unit}_start"
+    upto = (
+        Window.partitionBy(*keys, period).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    peaks = series.select(*keys, "trade_date", F.col(value).alias("_v"), period_start("trade_date", unit).alias(period))
+    falls = peaks.withColumn("_peak", F.max(F.struct("_v", "trade_date")).over(upto)).select(
+        *keys,
+        period,
+        "trade_date",
+        F.col("_peak.trade_date").alias("peak_date"),
+        (F.col("_v") / F.col("_peak._v") - 1).alias("fall"),
+    )
+    worst = F.min(F.struct("fall", "trade_date", "peak_date"))
+    return falls.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("sessions"), worst.alias("_w")).select(
+        *keys,
+        period,
+        "sessions",
+        F.col("_w.peak_date").alias("peak_date"),
+        F.col("_w.trade_date").alias("trough_date"),
+        F.col("_w.fall").alias("drawdown"),
+    )

@@ -213,3 +213,12 @@ def latest_trend_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return trend.latest_rows(s, 20).select("symbol", "trade_date", "market_signal").orderBy(
         "symbol", F.col("trade_date").desc()
     )
+
+
+def yearly_max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and calendar year, the largest peak-to-trough fall of the
+    close in percent, with the sessions of the peak and the trough."""
+    dd = returns.period_drawdown(closes(spark, base_dir), "year")
+    return dd.select(
+        "symbol", "year_start", "sessions", "peak_date", "trough_date", rounded(F.col("drawdown") * 100, 4).alias("max_drawdown_pct")
+    )

@@ -98,6 +98,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "index_ma_cross_signal": index_ma_cross_signal,
     "index_monthly_regime": index_monthly_regime,
     "sector_rotation_backtest": rot.sector_rotation_backtest,
+    "sector_rotation_drawdown": rot.sector_rotation_drawdown,
+    "yearly_max_drawdown": px.yearly_max_drawdown,
 }
 
 

@@ -19,7 +19,7 @@ REPORTS = [
     px.latest_ma_signals, rot.sector_month_grid, rot.sector_by_regime, rot.sector_rotation_rank,
     rot.top_sector_undervalued, rot.sector_rotation_history, rot.current_rotation_picks, mk.market_breadth,
     mk.symbol_market_correlation, mk.sector_monthly_returns, mk.top_monthly_movers, mk.daily_return_quartiles,
-    mk.traded_symbols_per_day, mk.vendor_close_reconciliation,
+    mk.traded_symbols_per_day, mk.vendor_close_reconciliation, px.yearly_max_drawdown, rot.sector_rotation_drawdown,
 ]
 
 
