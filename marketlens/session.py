@@ -54,10 +54,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small, reused frame once and cut its lineage.
 
-    Meant for frames bounded by construction that several jobs of one query
-    read, such as the benchmark's series (one row per session): a size check
-    and the main job, or several branches of one plan, then read the stored
-    rows instead of re-scanning the inputs they came from. The rows are
+    Meant for frames that several jobs of one query read, such as the
+    benchmark's series (one row per session) or the company snapshot after
+    the change feed: a size check and the main job, or several branches of
+    one plan, then read the stored rows instead of recomputing them from the
+    inputs they came from. The rows are
     written as a reliable checkpoint under ``spark.checkpoint.dir``, a shared
     folder, so a lost executor does not lose them. Without a checkpoint
     folder the frame is returned unchanged and simply recomputed.
