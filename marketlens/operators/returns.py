@@ -157,7 +157,8 @@ def period_drawdown(series: DataFrame, unit: str = "year", keys: Sequence[str] =
     Peak and trough are sessions of the same period, the peak no later than
     the trough. Returns per series and period: ``{unit}_start``, ``sessions``,
     ``peak_date``, ``trough_date`` and ``drawdown`` = trough / peak - 1
-    (non-positive; 0 when the value never fell; exact for decimal values).
+    (non-positive; 0 when the value never fell; exact for decimal values;
+    NULL against a zero peak, so meant for positive values such as closes).
     Among equal falls the earliest trough wins; among equal peaks before it,
     the latest.
 
@@ -174,7 +175,7 @@ def period_drawdown(series: DataFrame, unit: str = "year", keys: Sequence[str] =
         period,
         "trade_date",
         F.col("_peak.trade_date").alias("peak_date"),
-        (F.col("_v") / F.col("_peak._v") - 1).alias("fall"),
+        (F.try_divide(F.col("_v"), F.col("_peak._v")) - 1).alias("fall"),
     )
     worst = F.min(F.struct("fall", "trade_date", "peak_date"))
     return falls.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("sessions"), worst.alias("_w")).select(

@@ -407,6 +407,18 @@ SELECT symbol, COUNT(x) AS pairs,
 FROM p GROUP BY symbol
 """
 
+# Beta: the slope of the symbol's returns on the market's over the pairs.
+SYMBOL_MARKET_BETA = f"""
+WITH {CURRENT}, {SERIES}, {RETURNS},
+     r AS (SELECT symbol, trade_date, {RET_DOUBLE} AS x FROM rt),
+     m AS (SELECT trade_date, x AS y FROM r WHERE symbol = 'XMKT' AND x IS NOT NULL),
+     p AS (SELECT r.symbol, CASE WHEN m.y IS NOT NULL THEN r.x END AS x, CASE WHEN r.x IS NOT NULL THEN m.y END AS y
+           FROM r LEFT JOIN m ON r.trade_date = m.trade_date WHERE r.symbol <> 'XMKT')
+SELECT symbol, COUNT(x) AS pairs,
+       CASE WHEN COUNT(x) >= 2 AND MIN(y) < MAX(y) THEN REGR_SLOPE(x, y) END AS beta
+FROM p GROUP BY symbol
+"""
+
 SECTOR_MONTHLY_RETURNS = f"""
 WITH {CURRENT}, {SERIES}, {FIRST_LAST.format(period=month())},
      j AS (SELECT co.sector, fl.period_start AS month_start, fl.fc, fl.lc FROM fl JOIN companies co ON co.symbol = fl.symbol)

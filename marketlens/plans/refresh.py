@@ -87,6 +87,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sector_rotation_history": rot.sector_rotation_history,
     "market_breadth": mk.market_breadth,
     "symbol_market_correlation": mk.symbol_market_correlation,
+    "symbol_market_beta": mk.symbol_market_beta,
     "sector_monthly_returns": mk.sector_monthly_returns,
     "top_monthly_movers": mk.top_monthly_movers,
     "daily_return_quartiles": mk.daily_return_quartiles,
