@@ -28,7 +28,10 @@ def utc_date(ts_col: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return F.to_date(c)
     if isinstance(dtype, T.TimestampType):
-        return F.date_from_unix_date(F.expr(f"CAST(unix_micros(`{ts_col}`) DIV 86400000000 AS INT)"))
+        # Floor division (DIV alone rounds toward zero, which would move
+        # instants before 1970 to the next day).
+        micros = f"unix_micros(`{ts_col}`)"
+        return F.date_from_unix_date(F.expr(f"CAST(({micros} - pmod({micros}, 86400000000)) DIV 86400000000 AS INT)"))
     if isinstance(dtype, T.DateType):
         return c
     raise TypeError(f"{ts_col} is {dtype.simpleString()}, not a timestamp")

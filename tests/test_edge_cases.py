@@ -180,16 +180,18 @@ def test_utc_date_of_instants_and_naive_times(spark):
         # 23:30 UTC on 2 March is 18:30 in New York: still 2 March in UTC.
         df = spark.sql(
             "SELECT TIMESTAMP_LTZ'2024-03-02 23:30:00Z' AS ltz, TIMESTAMP_NTZ'2024-03-02 23:30:00' AS ntz, "
-            "TIMESTAMP_LTZ'2024-03-03 02:30:00Z' AS late"
+            "TIMESTAMP_LTZ'2024-03-03 02:30:00Z' AS late, TIMESTAMP_LTZ'1969-12-31 23:30:00Z' AS early"
         )
         row = df.select(
             utc_date("ltz", df.schema["ltz"].dataType).alias("a"),
             utc_date("ntz", df.schema["ntz"].dataType).alias("b"),
             utc_date("late", df.schema["late"].dataType).alias("c"),
+            utc_date("early", df.schema["early"].dataType).alias("d"),
         ).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert (row["a"], row["b"], row["c"]) == (dt.date(2024, 3, 2), dt.date(2024, 3, 2), dt.date(2024, 3, 3))
+    assert row["d"] == dt.date(1969, 12, 31)
 
 
 def test_opt_in_full_window_and_null_bucket(spark):
