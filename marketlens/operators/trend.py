@@ -88,6 +88,20 @@ def trend_signal(series: DataFrame, fast: int = 50, slow: int = 200, keys: Seque
     return out.withColumn("market_signal", label).drop(f"sum_{fast}", f"cnt_{fast}", f"sum_{slow}", f"cnt_{slow}")
 
 
+def signal_changes(signals: DataFrame, label_col: str = "signal", keys: Sequence[str] = KEYS) -> DataFrame:
+    """The sessions on which a series' label differs from its previous
+    session's label, with that label as ``previous_<label_col>``. A series'
+    first session has no previous label and is never a change.
+
+    The previous label is a lag over the series window, the same ordering the
+    moving sums use, so it adds no shuffle or sort.
+    """
+    prev = F.lag(label_col).over(series_window(keys))
+    return signals.withColumn(f"previous_{label_col}", prev).where(
+        F.col(f"previous_{label_col}").isNotNull() & (F.col(f"previous_{label_col}") != F.col(label_col))
+    )
+
+
 def latest_rows(df: DataFrame, n: int, keys: Sequence[str] = KEYS) -> DataFrame:
     """The ``n`` most recent rows of each series. A row-number filter plans as
     a partial window group limit, so each task forwards at most ``n`` rows per

@@ -171,6 +171,21 @@ def ma_cross_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     return cross_signals_of(closes(spark, base_dir))
 
 
+def ma_cross_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sessions on which a symbol's three-state 50/200 signal changes:
+    golden and death crosses and moves to or from neutral."""
+    s = trend.cross_signal(closes(spark, base_dir), 50, 200)
+    return trend.signal_changes(s, "signal").select(
+        "symbol",
+        "trade_date",
+        "close_price",
+        F.col("ma_fast").cast("double").alias("ma_50"),
+        F.col("ma_slow").cast("double").alias("ma_200"),
+        "previous_signal",
+        "signal",
+    )
+
+
 def ma_cross_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per three-state signal for each symbol."""
     return trend.signal_counts(ma_cross_signal(spark, base_dir), "signal", "occurrences")

@@ -74,6 +74,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "moving_average_50": px.moving_average_50,
     "ma_cross_signal": px.ma_cross_signal,
     "ma_cross_counts": px.ma_cross_counts,
+    "ma_cross_events": px.ma_cross_events,
     "trend_day_counts": px.trend_day_counts,
     "trend_return_stats": px.trend_return_stats,
     "latest_ma_signals": px.latest_ma_signals,

@@ -1,4 +1,5 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with independent computations: DuckDB
+reference SQL and direct pandas calculations."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 
 TABLES = ["companies", "daily_prices", "trade_prints", "index_levels", "fundamental_updates", "sector_codes"]
 
@@ -47,3 +49,13 @@ def diff(a, b, limit=5):
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return only_a, only_b
+
+
+def current_closes(base):
+    """The current close series computed with pandas: the latest delivery of
+    each (symbol, session), kept when its close is present and positive."""
+    px = pd.read_parquet(os.path.join(base, "daily_prices.parquet"), columns=["symbol", "trade_date", "close_price", "loaded_at"])
+    latest = px.sort_values("loaded_at", kind="stable").drop_duplicates(["symbol", "trade_date"], keep="last")
+    latest = latest[latest["close_price"].notna()]
+    latest = latest[latest["close_price"] > 0]
+    return [(s, pd.Timestamp(t).date(), c) for s, t, c in zip(latest["symbol"], latest["trade_date"], latest["close_price"])]

@@ -5,9 +5,9 @@ import os
 from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
-import pandas as pd
 import pytest
 
+from compare import current_closes
 from marketlens.operators.returns import period_drawdown
 from marketlens.plans.price_reports import yearly_max_drawdown
 
@@ -65,16 +65,6 @@ def test_period_drawdown_matches_brute_force(spark):
     assert got[("CCC", 2024)][1:3] == (d(2024, 3, 1), d(2024, 3, 4))
 
 
-def current_closes(base):
-    """The current close series computed with pandas: the latest delivery of
-    each (symbol, session), kept when its close is present and positive."""
-    px = pd.read_parquet(os.path.join(base, "daily_prices.parquet"), columns=["symbol", "trade_date", "close_price", "loaded_at"])
-    latest = px.sort_values("loaded_at", kind="stable").drop_duplicates(["symbol", "trade_date"], keep="last")
-    latest = latest[latest["close_price"].notna()]
-    latest = latest[latest["close_price"] > 0]
-    return [(s, pd.Timestamp(t).date(), c) for s, t, c in zip(latest["symbol"], latest["trade_date"], latest["close_price"])]
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_yearly_max_drawdown_matches_brute_force(spark, data_root, folder):
     base = os.path.join(data_root, folder)
