@@ -8,12 +8,11 @@ companies costs no more than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import labels
 from marketlens.functions.numeric import exact_mean, ratio_pct, rounded
-from marketlens.operators.joins import one_row
 
 
 def sector_rollup(companies: DataFrame) -> DataFrame:
@@ -39,9 +38,23 @@ def cap_share(companies: DataFrame, sector: str = "Information Technology") -> D
 def relative_valuation(companies: DataFrame) -> DataFrame:
     """Each sector's rounded mean P/E against the market-wide rounded mean
     (over all companies, not over sectors): lower is 'Undervalued', higher
-    'Overvalued', equal or unknown 'Fairly Valued'."""
-    market = one_row(companies.agg(rounded(exact_mean("price_earnings"), 2).alias("market_pe")))
-    sectors = companies.groupBy("sector").agg(rounded(exact_mean("price_earnings"), 2).alias("avg_pe"))
-    return sectors.crossJoin(market).withColumn(
-        "relative_valuation", labels.relative_label(F.col("avg_pe"), F.col("market_pe"))
+    'Overvalued', equal or unknown 'Fairly Valued'.
+
+    One scan: the market-wide mean is the sum of the sectors' P/E sums over
+    the sum of their counts, taken by a window over the roll-up, which holds
+    one row per sector.
+    """
+    sectors = companies.groupBy("sector").agg(
+        F.sum("price_earnings").alias("_pe_sum"), F.count("price_earnings").alias("_pe_n")
     )
+    # The total over the sectors is the total over all companies, so it keeps
+    # the sector sums' type: a wider decimal would leave the quotient only six
+    # digits and round twice.
+    everyone = Window.partitionBy()
+    total = F.sum("_pe_sum").over(everyone).cast(sectors.schema["_pe_sum"].dataType)
+    market = F.try_divide(total, F.sum("_pe_n").over(everyone))
+    return sectors.select(
+        "sector",
+        rounded(F.try_divide(F.col("_pe_sum"), F.col("_pe_n")), 2).alias("avg_pe"),
+        rounded(market, 2).alias("market_pe"),
+    ).withColumn("relative_valuation", labels.relative_label(F.col("avg_pe"), F.col("market_pe")))

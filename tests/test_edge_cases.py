@@ -203,3 +203,17 @@ def test_opt_in_full_window_and_null_bucket(spark):
     co = frames.companies(spark, [("a", "X", 1, None, 1), ("b", "X", 1, 50, 1)])
     hist = {r["pe_bucket"]: r["companies_count"] for r in cops.pe_histogram(co, null_label="No P/E").collect()}
     assert hist == {"No P/E": 1, "Very High P/E (>40)": 1}
+
+
+def test_market_mean_pe_is_rounded_once(spark):
+    from marketlens.operators.sectors import relative_valuation
+
+    # Market mean P/E = 30.014999 / 3 = 10.0049996...: 10.00 when rounded once,
+    # 10.01 if it were first cut to six places (10.005000).
+    co = frames.companies(spark, [
+        ("A1", "A", 1, "10.004999", None),
+        ("B1", "B", 1, "10.005000", None),
+        ("B2", "B", 1, "10.005000", None),
+    ])
+    got = {r["sector"]: (r["avg_pe"], r["market_pe"], r["relative_valuation"]) for r in relative_valuation(co).collect()}
+    assert got == {"A": (10.0, 10.0, "Fairly Valued"), "B": (10.01, 10.0, "Overvalued")}
