@@ -427,6 +427,13 @@ SELECT sector, month_start, COUNT(*) AS symbols,
 FROM j GROUP BY sector, month_start
 """
 
+# Sector momentum: the sector monthly returns ranked within each month.
+SECTOR_MOMENTUM_RANK = f"""
+SELECT month_start, RANK() OVER (PARTITION BY month_start ORDER BY avg_monthly_return DESC NULLS FIRST) AS momentum_rank,
+       sector, symbols, avg_monthly_return
+FROM ({SECTOR_MONTHLY_RETURNS})
+"""
+
 TOP_MONTHLY_MOVERS = f"""
 WITH {CURRENT}, {SERIES}, {FIRST_LAST.format(period=month())},
      r AS (SELECT symbol, period_start AS month_start, {r_ratio("(lc - fc) * 100", "fc")} AS monthly_return FROM fl)

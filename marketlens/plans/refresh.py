@@ -90,6 +90,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "symbol_market_correlation": mk.symbol_market_correlation,
     "symbol_market_beta": mk.symbol_market_beta,
     "sector_monthly_returns": mk.sector_monthly_returns,
+    "sector_momentum_rank": mk.sector_momentum_rank,
     "top_monthly_movers": mk.top_monthly_movers,
     "daily_return_quartiles": mk.daily_return_quartiles,
     "traded_symbols_per_day": mk.traded_symbols_per_day,
