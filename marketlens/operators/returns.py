@@ -186,3 +186,15 @@ def period_drawdown(series: DataFrame, unit: str = "year", keys: Sequence[str] =
         F.col("_w.trade_date").alias("trough_date"),
         F.col("_w.fall").alias("drawdown"),
     )
+
+
+def rolling_volatility(series: DataFrame, n: int = 20, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Add ``ret`` and ``vol_<n>``: the sample deviation (double) of the
+    series' last ``n`` daily returns, this session's included; NULL until
+    ``n`` returns exist. The frame is ``n`` rows of one series' window, so
+    each row costs ``n`` steps and nothing is shuffled again.
+    """
+    frame = series_window(keys).rowsBetween(-(n - 1), Window.currentRow)
+    daily = with_daily_return(series, keys)
+    full = F.count("ret").over(frame) == n
+    return daily.withColumn(f"vol_{n}", F.when(full, F.stddev_samp(F.col("ret").cast("double")).over(frame)))

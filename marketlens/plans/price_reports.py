@@ -110,6 +110,13 @@ def yearly_returns_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rolling_volatility_20(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and session, the sample deviation of the last 20 daily
+    returns in percent (NULL until 20 exist)."""
+    v = returns.rolling_volatility(closes(spark, base_dir), 20)
+    return v.select("symbol", "trade_date", "close_price", F.col("vol_20").alias("volatility_20"))
+
+
 def monthly_avg_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean close of every symbol-month."""
     r = returns.period_range(closes(spark, base_dir), "month")

@@ -103,6 +103,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sector_rotation_backtest": rot.sector_rotation_backtest,
     "sector_rotation_drawdown": rot.sector_rotation_drawdown,
     "yearly_max_drawdown": px.yearly_max_drawdown,
+    "rolling_volatility_20": px.rolling_volatility_20,
 }
 
 

@@ -20,7 +20,7 @@ REPORTS = [
     rot.top_sector_undervalued, rot.sector_rotation_history, rot.current_rotation_picks, mk.market_breadth,
     mk.symbol_market_correlation, mk.sector_monthly_returns, mk.top_monthly_movers, mk.daily_return_quartiles,
     mk.traded_symbols_per_day, mk.vendor_close_reconciliation, px.yearly_max_drawdown, rot.sector_rotation_drawdown,
-    mk.symbol_market_beta, px.ma_cross_events, mk.sector_momentum_rank,
+    mk.symbol_market_beta, px.ma_cross_events, mk.sector_momentum_rank, px.rolling_volatility_20,
 ]
 
 
