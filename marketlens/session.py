@@ -11,8 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the analyses are written for; applied by ``build_session`` and by
-# ``tune`` on an existing session.
+# Settings the analyses are written for; applied by ``build_session``.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Series stored by ``materialize`` are removed once no plan refers to
+    # them, so a long-running session does not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
