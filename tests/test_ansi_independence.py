@@ -10,11 +10,13 @@ from marketlens.plans import company_reports as co
 from marketlens.plans import feed_reports as feeds
 from marketlens.plans import market_reports as mk
 from marketlens.plans import price_reports as px
+from marketlens.plans import rotation_reports as rot
 
 QUERIES = [
     co.sector_cap_share, co.sector_relative_valuation, co.sector_summary, px.monthly_return_volatility,
     px.trend_return_stats, px.yearly_max_drawdown, mk.symbol_market_correlation, mk.symbol_market_beta,
     mk.daily_return_quartiles, feeds.index_levels_ingest, feeds.index_levels_rejects, feeds.index_date_repair,
+    px.ma_cross_events, px.rolling_volatility_20, mk.sector_momentum_rank, rot.sector_rotation_drawdown,
 ]
 
 
