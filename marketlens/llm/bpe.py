@@ -23,8 +23,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import slices
+
 VOCABULARY = "word_bpe_49k.json"
-CACHED = 300_000  # pieces whose tokens a worker remembers, and as many words
+CACHED = 150_000  # pieces whose tokens a worker remembers, and as many words
 
 # Words of a lower-cased piece: clitics, letters, single digits, other signs.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -141,7 +143,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary_path(path))
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array([bpe.encode(t.as_py()) for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
 
@@ -154,7 +156,7 @@ def decode(tokens: DataFrame, ids_col: str = "ids", path: str | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary_path(path))
-        for batch in batches:
+        for batch in slices(batches):
             texts = [bpe.decode(i.as_py()) for i in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import alnum_words
+from marketlens.llm.common import alnum_words, slices
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1_000_000  # words of benchmark text that the tasks hold at once
@@ -47,7 +47,7 @@ def word_counts(docs: DataFrame, text_col: str, items: list[Item]) -> dict[bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0):
                 counts.update(asked.intersection(alnum_words(text.as_py())))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
@@ -124,7 +124,7 @@ def contamination(
         index = prefix_index(items, word_counts(docs, "text", items) if items else {}, window_words)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 sizes, hits, names = [], [], []
                 for text in batch.column(1):
                     words = alnum_words(text.as_py())

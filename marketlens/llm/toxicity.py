@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import WORD_BYTES, encoded
+from marketlens.llm.common import WORD_BYTES, encoded, slices
 
 # Labelled documents to fit on, at most; scoring covers all rows.
 MAX_TRAINING_DOCS = 6000
@@ -127,7 +127,7 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
-        for batch in batches:
+        for batch in slices(batches):
             scored = [model.score(t.as_py()) for t in batch.column(1)]
             offending = [[{"sentence": s, "score": p} for s, p in found] for _, found in scored]
             columns = [batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array(offending, kind)]
