@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
+from marketlens.llm import bpe, decontaminate, exact_dedup, language_id, licenses, page_text, simhash, substring_dedup, toxicity
 from marketlens.llm.common import fold_of, read_table
 
 TOXICITY_FOLDS = 5
+LANGUAGE_FOLDS = 4
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,6 +51,41 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in every document: their number, first and last place, and labels."""
+    found = licenses.license_notices(read_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("notices").cast("long").alias("n_base"),
+        F.array_min("notices").cast("long").alias("first_word"),
+        F.array_max("notices").cast("long").alias("last_word"),
+        F.array_join("notice_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one, and a digest of the rest."""
+    found = substring_dedup.without_repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = fold_of("doc_id", LANGUAGE_FOLDS) == 2
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = page_text.main_text(read_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id it is linked to."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
