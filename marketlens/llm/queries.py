@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, exact_dedup, language_id, licenses, page_text, simhash, substring_dedup, toxicity
+from marketlens.llm import bpe, decontaminate, exact_dedup, language_id, licenses, lm_score, page_text, simhash, substring_dedup, toxicity
 from marketlens.llm.common import fold_of, read_table
 
+LM_FOLDS = 10
 TOXICITY_FOLDS = 5
 LANGUAGE_FOLDS = 4
 
@@ -28,6 +29,13 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is held out from training."""
+    held_out = fold_of("doc_id", LM_FOLDS) == 0
+    found = lm_score.lm_scores(read_table(spark, base_dir, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is held out from training."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
