@@ -24,6 +24,7 @@ from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored
 RUN_CHARS = 24_000_000  # characters of text in a run, on average
 CONTEXT_DOCS = 2000  # training documents that decide which contexts open
 HELD_WORDS = 300_000  # distinct words that a task counts before it passes them on
+TEXTS = 30  # scored at once, so that arrays stay in the processor's cache
 END = b""  # the end of a text counts as a token of its own
 
 
@@ -84,7 +85,7 @@ def byte_model(training: DataFrame, id_col: str, text_col: str) -> tuple[py.Cont
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for batch in slices(batches, 100):
+        for batch in slices(batches, TEXTS):
             counts += np.bincount(py.seats(contexts, [plain(t.as_py()) for t in batch.column(0)]), minlength=size)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["seat", "n"])
@@ -120,8 +121,8 @@ def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     def score(run: pa.Table, vocabulary: pa.Table) -> pa.Table:
         known = _Counts(vocabulary["word"].to_numpy(), vocabulary["n"].to_numpy())
         sizes, seen, base, model = [], [], [], []
-        for start in range(0, len(run), 100):
-            texts = [tokens(t.as_py()) for t in run["text"].slice(start, 100)]
+        for start in range(0, len(run), TEXTS):
+            texts = [tokens(t.as_py()) for t in run["text"].slice(start, TEXTS)]
             for words in texts:
                 n = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
                 sizes.append(len(n))

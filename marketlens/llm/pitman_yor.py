@@ -58,14 +58,15 @@ class Contexts:
 
     def longest(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Number of the longest open context before each place in ``at``."""
-        found = np.zeros(len(at), np.int32)
-        value = np.zeros(len(at), np.uint64)
+        known = self.values * np.uint64(8) + self.lengths.astype(np.uint64)
+        wide = data.astype(np.uint64)
+        value = np.zeros(len(data), np.uint64)
+        found = np.zeros(len(data), np.int32)
         for length in range(1, MAX_CONTEXT + 1):
-            value |= data[at - length].astype(np.uint64) << np.uint64(8 * (length - 1))
+            value[length:] |= wide[:-length] << np.uint64(8 * (length - 1))
             number = self.table[_slot(value, length)]
-            open_ = (self.values[number] == value) & (self.lengths[number] == length)
-            found = np.where(open_, number, found)
-        return found
+            np.copyto(found, number, where=known[number] == value * np.uint64(8) + np.uint64(length))
+        return found[at]
 
     def parents(self) -> np.ndarray:
         """Number of the longest open context that is a proper suffix of each; 0 for the shortest."""
