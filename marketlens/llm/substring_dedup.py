@@ -10,8 +10,9 @@ super-k-mers by their minimiser, which equal windows share:
    packed string to the minimiser's bucket. There, sorting its windows finds the
    first document of each.
 
-Only steps for repeated minimisers carry text. Buckets with very many strings are
-split: each part gets all of the strings and a share of the windows.
+Only steps for repeated minimisers carry text. A bucket in which very many strings
+would meet is dissolved: its windows are compared one by one, by a grouping that
+combines equal ones before they travel.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import encoded, slices, stored, whole_groups
 from marketlens.llm.minimisers import WINDOW, rolling, super_kmers, word_hashes
 
-BUCKET_STRINGS = 100_000  # strings in a part of a bucket, at most
+BUCKET_STRINGS = 1000  # strings that meet in a bucket, at most
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,30 +52,33 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted super-k-mers out of their texts."""
-    names = ["id", "key", "parts", "start", "packed"]
+    """Cut the wanted super-k-mers out of their texts: packed strings, or single windows' hashes for large buckets."""
+    kinds = {"id": pa.int64(), "key": pa.int64(), "start": pa.int32(), "packed": pa.binary(), "window": pa.int64()}
     for batch in slices(batches):
         found = []
         for doc, text, wanted in zip(*batch.columns, strict=True):
-            if wanted.is_valid:
-                words = encoded(text.as_py()).split()
-                for w in wanted.as_py():
-                    found.append((doc.as_py(), w["key"], w["parts"], w["start"], b" ".join(words[w["start"] : w["start"] + w["size"] + WINDOW - 1])))
+            if not wanted.is_valid:
+                continue
+            words, doc = encoded(text.as_py()).split(), doc.as_py()
+            for w in wanted.as_py():
+                part = words[w["start"] : w["start"] + w["size"] + WINDOW - 1]
+                if w["large"]:
+                    windows = rolling(word_hashes(part), WINDOW).view(np.int64).tolist()
+                    found += [(doc, w["key"], w["start"] + i, None, h) for i, h in enumerate(windows)]
+                else:
+                    found.append((doc, w["key"], w["start"], b" ".join(part), None))
         if found:
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds.values(), strict=True)], list(kinds))
 
 
 def _sort_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of windows in each bucket that also stand in a document with a smaller id."""
-    for frame in whole_groups(batches, ["key", "part"]):
+    for frame in whole_groups(batches, ["key"]):
         hashes = [rolling(word_hashes(p.split()), WINDOW) for p in frame["packed"]]
         sizes = np.array([len(h) for h in hashes])
         row = np.repeat(np.arange(len(frame)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + frame["start"].to_numpy()[row]
         window = np.concatenate(hashes)
-        mine = window % frame["parts"].to_numpy().astype(np.uint64)[row] == frame["part"].to_numpy().astype(np.uint64)[row]
-        row, place, window = row[mine], place[mine], window[mine]
         doc, key = frame["id"].to_numpy()[row], frame["key"].to_numpy()[row]
         order = np.lexsort((doc, window, key))
         doc, key, window, place = doc[order], key[order], window[order], place[order]
@@ -128,24 +132,23 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keys = segments.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     shared = stored(segments.join(stored(keys, "substring_dedup/keys"), "key", "left_semi"), "substring_dedup/shared")
     strings = stored(shared.groupBy("key", "whole").agg(F.min("id").alias("first")), "substring_dedup/strings")
-    # Buckets in which different strings meet, and the parts that they take.
+    # Buckets in which different strings meet.
     buckets = strings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(buckets.select("key", F.ceil(F.col("n") / BUCKET_STRINGS).cast("int").alias("parts")), "substring_dedup/buckets")
+    buckets = stored(buckets.select("key", (F.col("n") > BUCKET_STRINGS).alias("large")), "substring_dedup/buckets")
 
     placed = stored(shared.join(strings, ["key", "whole"]), "substring_dedup/placed")
     whole = placed.where("id > first").select("id", "start", (F.col("start") + F.col("size") + WINDOW - 1).alias("end"))
     wanted = placed.where("id = first").join(buckets, "key")
     wanted = stored(
-        wanted.groupBy("id").agg(F.collect_list(F.struct("key", "parts", "start", "size")).alias("wanted")), "substring_dedup/wanted"
-    )
-    partial = (
-        texts.join(wanted, "id", "left")
-        .mapInArrow(_pack, "id long, key long, parts int, start int, packed binary")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartition("key", "part")
-        .sortWithinPartitions("key", "part")
-        .mapInPandas(_sort_windows, "id long, start int, end int")
+        wanted.groupBy("id").agg(F.collect_list(F.struct("key", "large", "start", "size")).alias("wanted")), "substring_dedup/wanted"
     )
-    spans = whole.union(partial).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    packed = texts.join(wanted, "id", "left").mapInArrow(_pack, "id long, key long, start int, packed binary, window long")
+    packed = stored(packed, "substring_dedup/packed")
+    strings = packed.where("packed is not null").repartition("key").sortWithinPartitions("key")
+    partial = strings.select("id", "key", "start", "packed").mapInPandas(_sort_windows, "id long, start int, end int")
+    windows = packed.where("window is not null")
+    firsts = stored(windows.groupBy("key", "window").agg(F.min("id").alias("first")), "substring_dedup/firsts")
+    single = windows.join(firsts, ["key", "window"]).where("id > first").select("id", "start", (F.col("start") + WINDOW).alias("end"))
+    spans = whole.union(partial).union(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = texts.join(spans, "id", "left").mapInArrow(_remove(id_col), f"`{id_col}` long, n_words long, n_removed long, kept_text string")
     return found.withColumn(id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
