@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import slices
 
-MAX_TRAINING_DOCS = 2000  # per language; predictions cover all rows
+TRAINING_DOCS = 2000  # per language, about; predictions cover all rows
 SLOT_BITS = 20
 UNDETERMINED = "und"
 
@@ -73,15 +73,16 @@ class Model:
         return best, counts.max(axis=0) / np.maximum(total, 1e-12)
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", max_docs: int = MAX_TRAINING_DOCS) -> Model:
-    """Fill a filter from ``max_docs`` texts of each language at most, drawn by a hash of their ids.
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", about: int = TRAINING_DOCS) -> Model:
+    """Fill a filter from ``about`` so many texts of each language, or all if it has fewer, drawn by a hash of their ids.
 
     Rows with a null text or language are left out.
     """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    drawn = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
-    sample = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn.select("id", "lang")), "id")
+    known = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(2**31)) * F.col("size") < float(about * 2**31)
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
