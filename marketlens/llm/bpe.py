@@ -13,23 +13,22 @@ import json
 import os
 import re
 import struct
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketlens.llm.common import slices
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED = 150_000  # pieces whose tokens a worker remembers, and as many words
 
-# Words of a lower-cased piece: clitics, letters, single digits, other signs.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words of a lower-cased ASCII piece: clitics, letters, single digits, other signs.
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 # Python counts these as white space, Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
@@ -55,6 +54,9 @@ class WordBpe:
         self.final = [vocabulary[names[b] + suffix] for b in range(256)]
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
+        # Letters and cases beyond ASCII are those of the Unicode version that the vocabulary's library has.
+        rules = Tokenizer.from_file(path)
+        self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -95,6 +97,13 @@ class WordBpe:
             ids = self.words[word] = b"".join([self.packed[s] for s in self.merge(symbols)])
         return ids
 
+    def split(self, part: str) -> list[str]:
+        """Lower-case words of ``part``."""
+        if part.isascii():
+            return WORDS.findall(part.lower())
+        plain = self.normalize(part)
+        return [plain[start:end] for _, (start, end) in self.cut(plain)]
+
     def piece(self, piece: str) -> bytes:
         """Packed token ids of a piece of text without white space."""
         ids = b""
@@ -102,9 +111,7 @@ class WordBpe:
             if part in self.special:
                 ids += self.packed[self.special[part]]
             elif part:
-                # Letter by letter, so a final capital sigma gets no form of its own.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                ids += b"".join(map(self.word, WORDS.findall(plain)))
+                ids += b"".join(map(self.word, self.split(part)))
         if len(self.pieces) >= CACHED:
             self.pieces.clear()
         self.pieces[piece] = ids
