@@ -226,7 +226,7 @@ def latest_ma_signals(spark: SparkSession, base_dir: str) -> DataFrame:
         labels.three_state(F.col("ma_fast"), F.col("ma_slow"), labels.BULLISH, labels.BEARISH, labels.NEUTRAL).alias(
             "market_signal"
         ),
-    ).orderBy("symbol", F.col("trade_date").desc())
+    ).orderBy(F.col("trade_date").desc(), "symbol")
 
 
 def latest_trend_signals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,10 +89,10 @@ def test_upsert_and_history_match_replay(spark):
         assert got == want_current, seed
         shuffled = fundamentals.apply_updates(co, up.orderBy("received_at").repartition(3))
         assert {r["company_id"]: tuple(r) for r in shuffled.collect()} == want_current
-        for limit in (fundamentals.HISTORY_WINDOW_MAX_ROWS, None):
-            history = fundamentals.fundamentals_history(co, up, window_max_rows=limit, ranges=4)
+        for ranges in (1, 4):
+            history = fundamentals.fundamentals_history(co, up, ranges=ranges)
             hist = sorted((tuple(r) for r in history.collect()), key=lambda r: (r[0], r[1] or dt.datetime.min))
-            assert hist == want_history, (seed, limit)
+            assert hist == want_history, (seed, ranges)
 
 
 def test_index_ingest_rules(spark):
