@@ -585,3 +585,101 @@ SELECT index_code, export_format, date_text,
        COALESCE(export_format = 'v1' AND TRY_CAST(split_part(trim(date_text), '/', 3) AS INTEGER) <= 12, FALSE) AS day_first
 FROM (SELECT DISTINCT index_code, export_format, date_text FROM index_levels)
 """
+
+# ------------------------------------------------- backtests, gaps and restatements
+
+MISSING_SESSIONS = """
+WITH s AS (SELECT trade_date, ROW_NUMBER() OVER (ORDER BY trade_date) AS i
+           FROM (SELECT DISTINCT trade_date FROM daily_prices WHERE symbol = 'XMKT')),
+     b AS (SELECT symbol, MIN(trade_date) AS lo, MAX(trade_date) AS hi FROM daily_prices WHERE symbol <> 'XMKT' GROUP BY 1),
+     m AS (SELECT b.symbol, s.trade_date, s.i FROM b JOIN s ON s.trade_date BETWEEN lo AND hi
+           ANTI JOIN daily_prices d ON d.symbol = b.symbol AND d.trade_date = s.trade_date),
+     g AS (SELECT *, i - ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY i) AS run FROM m)
+SELECT symbol, MIN(trade_date) AS gap_start, MAX(trade_date) AS gap_end, COUNT(*) AS missing_sessions FROM g GROUP BY symbol, run
+"""
+
+_MONTHLY_BY_DELIVERY = f"""
+SELECT symbol, month_start, {r_ratio("(lc - fc) * 100", "fc")} AS ret FROM (
+  SELECT symbol, {month()} AS month_start, ARG_MIN(c, trade_date) AS fc, ARG_MAX(c, trade_date) AS lc FROM (
+    SELECT symbol, trade_date, CAST(close_price * 100 AS HUGEINT) AS c FROM (
+      SELECT * FROM daily_prices QUALIFY ROW_NUMBER() OVER (PARTITION BY symbol, trade_date ORDER BY loaded_at {{order}}) = 1)
+    WHERE close_price > 0) GROUP BY 1, 2)
+"""
+RESTATED_MONTHLY_RETURNS = f"""
+SELECT COALESCE(f.symbol, l.symbol) AS symbol, COALESCE(f.month_start, l.month_start) AS month_start,
+       f.ret AS first_return, l.ret AS current_return
+FROM ({_MONTHLY_BY_DELIVERY.format(order="ASC")}) f FULL JOIN ({_MONTHLY_BY_DELIVERY.format(order="DESC")}) l
+  ON f.symbol = l.symbol AND f.month_start = l.month_start
+WHERE f.ret IS DISTINCT FROM l.ret
+"""
+
+TREND_FOLLOWING_BACKTEST = f"""
+WITH {CURRENT}, {SERIES}, {RETURNS}, {MOVING},
+     sg AS (SELECT symbol, CAST(c AS DOUBLE) / pc AS growth,
+                   COALESCE(LAG({TWO_STATE}) OVER (PARTITION BY symbol ORDER BY trade_date) = 'Bullish', FALSE) AS held FROM mv)
+SELECT symbol, COUNT(*) AS sessions, COUNT(*) FILTER (held) AS held_sessions,
+       100 * (PRODUCT(CASE WHEN held THEN growth ELSE 1 END) - 1) AS strategy_return,
+       100 * (PRODUCT(growth) - 1) AS buy_hold_return
+FROM sg WHERE growth IS NOT NULL GROUP BY symbol
+"""
+
+SECTOR_MOMENTUM_BACKTEST = f"""
+WITH {CURRENT}, {SERIES}, {FIRST_LAST.format(period=month())},
+     j AS (SELECT co.sector, fl.period_start AS month_start, CAST((lc - fc) * 100 AS DOUBLE) / fc AS ret
+           FROM fl JOIN companies co ON co.symbol = fl.symbol),
+     lead AS (SELECT sector, month_start FROM j GROUP BY 1, 2
+              QUALIFY RANK() OVER (PARTITION BY month_start ORDER BY ROUND(AVG(ret), 2) DESC) = 1),
+     m AS (SELECT j.month_start, COUNT(*) AS holdings, AVG(ret) AS ret FROM j JOIN lead
+             ON lead.sector IS NOT DISTINCT FROM j.sector AND lead.month_start + INTERVAL 1 MONTH = j.month_start GROUP BY 1)
+SELECT month_start, holdings, ROUND(ret, 2) AS monthly_return,
+       100 * (PRODUCT(1 + ret / 100) OVER (ORDER BY month_start) - 1) AS compounded_return
+FROM m
+"""
+
+_SET_AFTER_DELETE = "ARG_MAX({f}, k) FILTER (change_kind = 'upsert' AND {f} IS NOT NULL AND (gone IS NULL OR k > gone))"
+_KNOWN = ", ".join(
+    f"COALESCE({_SET_AFTER_DELETE.format(f='m_' + f)}, CASE WHEN ANY_VALUE(gone) IS NULL THEN ANY_VALUE({f}) END) AS {f}"
+    for f in ("sector", "market_cap", "price_earnings", "dividend_yield")
+)
+POINT_IN_TIME_PANEL = f"""
+WITH {CURRENT}, {SERIES},
+     b AS (SELECT company_id, trade_date, px.symbol, close_price, sector, market_cap, price_earnings, dividend_yield, updated_at
+           FROM px JOIN companies co ON co.symbol = px.symbol WHERE updated_at < CAST(trade_date AS TIMESTAMP)),
+     m AS (SELECT company_id AS cid, change_kind, sector AS m_sector, market_cap AS m_market_cap, price_earnings AS m_price_earnings,
+                  dividend_yield AS m_dividend_yield, effective_at, received_at, (effective_at, received_at, update_id) AS k
+           FROM (SELECT DISTINCT * FROM fundamental_updates)),
+     e AS (SELECT *, MAX(CASE WHEN change_kind = 'delete' THEN k END) OVER (PARTITION BY company_id, trade_date) AS gone
+           FROM b LEFT JOIN m ON cid = company_id AND effective_at > updated_at
+             AND effective_at < CAST(trade_date AS TIMESTAMP) AND received_at < CAST(trade_date AS TIMESTAMP))
+SELECT company_id, trade_date, symbol, close_price, {_KNOWN}
+FROM e GROUP BY company_id, trade_date, symbol, close_price HAVING ANY_VALUE(gone) IS NULL OR MAX(k) > ANY_VALUE(gone)
+"""
+
+VALUATION_RETURN_STUDY = f"""
+WITH {CURRENT}, {SERIES}, {FIRST_LAST.format(period=month())},
+     first_day AS (SELECT symbol, MIN(trade_date) AS trade_date FROM px GROUP BY symbol, {month()}),
+     l AS (SELECT p.symbol, {month("p.trade_date")} AS month_start,
+                  CASE WHEN price_earnings < 15 THEN 'Undervalued' WHEN price_earnings <= 25 THEN 'Fairly Valued' ELSE 'Overvalued' END AS band
+           FROM ({POINT_IN_TIME_PANEL}) p JOIN first_day d ON d.symbol = p.symbol AND d.trade_date = p.trade_date
+           WHERE price_earnings IS NOT NULL)
+SELECT l.month_start, band AS valuation_category, COUNT(*) AS companies, ROUND(AVG(CAST((lc - fc) * 100 AS DOUBLE) / fc), 2) AS avg_monthly_return
+FROM l JOIN fl ON fl.symbol = l.symbol AND fl.period_start = l.month_start GROUP BY 1, 2
+"""
+
+SECTOR_CAP_INDEX = f"""
+WITH {CURRENT}, {SERIES},
+     s AS (SELECT trade_date AS day, ROW_NUMBER() OVER (ORDER BY trade_date) AS i, LAG(trade_date) OVER (ORDER BY trade_date) AS eve
+           FROM px WHERE symbol = 'XMKT'),
+     life AS (SELECT symbol, MIN(trade_date) AS lo, MAX(trade_date) AS hi FROM px GROUP BY symbol),
+     co AS (SELECT company_id, c.symbol, sector, CAST(market_cap AS DOUBLE) / CAST(px.close_price AS DOUBLE) AS shares, lo, hi
+            FROM (SELECT *, CAST(updated_at AS DATE) AS day FROM companies WHERE market_cap > 0) c
+            ASOF JOIN px ON px.symbol = c.symbol AND px.trade_date <= c.day JOIN life ON life.symbol = c.symbol),
+     mb AS (SELECT * FROM co JOIN s ON lo <= eve AND hi >= day),
+     v AS (SELECT mb.*, px.close_price AS now FROM mb ASOF JOIN px ON px.symbol = mb.symbol AND px.trade_date <= mb.day),
+     w AS (SELECT v.*, px.close_price AS before FROM v ASOF JOIN px ON px.symbol = v.symbol AND px.trade_date <= v.eve),
+     g AS (SELECT sector, i, COUNT(*) AS members, SUM(shares * now) / SUM(shares * before) AS growth FROM w GROUP BY 1, 2),
+     st AS (SELECT sector, MIN(i) - 1 AS start FROM g GROUP BY 1)
+SELECT st.sector, day AS trade_date, COALESCE(members, 0) AS members,
+       100 * PRODUCT(COALESCE(growth, 1)) OVER (PARTITION BY st.sector ORDER BY s.i) AS index_level
+FROM st JOIN s ON s.i >= start LEFT JOIN g ON g.sector IS NOT DISTINCT FROM st.sector AND g.i = s.i
+"""
