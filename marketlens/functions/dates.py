@@ -37,6 +37,15 @@ def utc_date(ts_col: str, dtype: T.DataType) -> Column:
     raise TypeError(f"{ts_col} is {dtype.simpleString()}, not a timestamp")
 
 
+def utc_micros(ts_col: str, dtype: T.DataType) -> Column:
+    """Microseconds since 1970 of a timestamp column, independent of session time zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(ts_col)
+    c = F.col(ts_col)
+    minutes = (F.unix_date(F.to_date(c)).cast("bigint") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def parse_slash_date(text: Column, day_month_swapped_when_day_le_12: Column | bool) -> Column:
     """Parse ``yyyy/MM/dd`` text, undoing exports that swap day and month.
 

@@ -49,12 +49,6 @@ def three_state(fast: Column, slow: Column, up=GOLDEN_CROSS, down=DEATH_CROSS, f
     return F.when(fast > slow, up).when(fast < slow, down).otherwise(flat)
 
 
-def two_state(fast: Column, slow: Column) -> Column:
-    """'Bullish' when the fast mean is above the slow one, else 'Bearish'
-    (equality and NULL included)."""
-    return F.when(fast > slow, BULLISH).otherwise(BEARISH)
-
-
 def regime(value: Column, threshold, bull: str, bear: str, flat: str) -> Column:
     """Bull above +threshold, bear below -threshold, otherwise flat (NULL too)."""
     return F.when(value > threshold, bull).when(value < -threshold, bear).otherwise(flat)

@@ -4,13 +4,11 @@ Vendors re-deliver rows (exact copies) and restate sessions (a later row with
 a larger ``loaded_at``). The current value of a (symbol, trade_date) is the
 delivery with the largest ``loaded_at``.
 
-Partitioning: de-duplication is a grouped aggregate on (symbol, trade_date),
-combined partially in each task, so re-delivered copies never pile up in one
-task. The current rows are then hash-partitioned by symbol once; every
-per-symbol window that follows (lag, moving averages, first/last of a period)
-and every aggregate keyed by symbol and period reuse that partitioning. A
-symbol's current series holds one row per calendar day, so no task receives
-more than one symbol's history, however many symbols there are.
+Partitioning: deliveries are hash-partitioned by symbol once. De-duplication on
+(symbol, trade_date), every per-symbol window that follows (lag, moving
+averages, first/last of a period) and every aggregate keyed by symbol and period
+reuse that partitioning. A series holds a row per calendar day and few
+re-deliveries, so no single symbol makes a task large.
 """
 
 from __future__ import annotations
@@ -40,14 +38,14 @@ def latest_deliveries(deliveries: DataFrame, partition_by_symbol: bool = True) -
 
     The maximum of a struct led by ``loaded_at`` picks the latest delivery and
     is deterministic even among copies. Re-deliveries and older restatements
-    never change the result, whatever their order or partition. The aggregate
-    is computed partially in every task before its shuffle, so copies of one
-    session collapse where they are read, however many there are. The
-    de-duplicated rows are then hash-partitioned by symbol for the per-symbol
-    windows that follow (``partition_by_symbol``). Only the columns of
-    ``deliveries`` are carried: select what the analysis needs first, so the
-    scan reads and the shuffle moves nothing else.
+    never change the result, whatever their order or partition. With
+    ``partition_by_symbol`` the deliveries are first hash-partitioned by symbol,
+    which serves this aggregate and the per-symbol windows that follow. Only the
+    columns of ``deliveries`` are carried: select what the analysis needs first,
+    so the scan reads and the shuffle moves nothing else.
     """
+    if partition_by_symbol:
+        deliveries = by_series(deliveries, "symbol")
     others = [c for c in deliveries.columns if c not in ("symbol", "trade_date", "loaded_at")]
     types = dict(deliveries.dtypes)
     if all(_fixed_width(types[c]) for c in others):
@@ -66,7 +64,7 @@ def latest_deliveries(deliveries: DataFrame, partition_by_symbol: bool = True) -
             *[F.col(f"_latest.{c}").alias(c) for c in others],
             F.col("_latest.loaded_at").alias("loaded_at"),
         )
-    return by_series(out, "symbol") if partition_by_symbol else out
+    return out
 
 
 def _fixed_width(dtype: str) -> bool:
@@ -75,7 +73,7 @@ def _fixed_width(dtype: str) -> bool:
     return dtype in ("bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "date", "timestamp", "timestamp_ntz")
 
 
-def is_valid(df: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
     """A current row is valid when its close is present and positive and,
     where open, high and low are all present, low does not exceed high."""
     ohl_present = F.col("open_price").isNotNull() & F.col("high_price").isNotNull() & F.col("low_price").isNotNull()

@@ -1,7 +1,7 @@
 """Ingest of daily OHLC price files in CSV form.
 
 The files have the header ``Date,Open,High,Low,Close`` and one session per
-line, newest first. The date is read as text and parsed explicitly; ``repair_swapped_dates``
+line, newest first; files that hold several series have ``Symbol`` before them. The date is read as text and parsed explicitly; ``repair_swapped_dates``
 undoes exports that write days 1-12 as ``yyyy/dd/MM``. Nothing is inferred:
 the schema is fixed and prices are read as exact decimals.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.dates import parse_slash_date
-from marketlens.operators.partitioning import by_series
 from marketlens.sources.index_levels import parse_level
 
 
@@ -35,17 +34,14 @@ def read_prices_csv(spark: SparkSession, path: str, symbol: str | None = None, r
     """Typed rows (symbol, trade_date, open_price, high_price, low_price,
     close_price) from CSV files at ``path``.
 
-    ``path`` is either a folder of one series' files (``symbol`` labels it) or
-    a folder of ``symbol=<S>`` sub-folders as ``write_prices_csv`` writes them,
-    where the symbol comes from the folder name.
+    ``symbol`` labels files of one series; without it the files name the series
+    themselves, as ``write_prices_csv`` writes them.
     """
-    raw = spark.read.schema(CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    if symbol is not None or "symbol" not in raw.columns:
-        sym = F.lit(symbol).cast("string")
-    else:
-        sym = F.col("symbol").cast("string")
+    columns = [] if symbol is not None else [T.StructField("Symbol", T.StringType())]
+    schema = T.StructType([*columns, *CSV_SCHEMA.fields])
+    raw = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
     return raw.select(
-        sym.alias("symbol"),
+        (F.col("Symbol") if symbol is None else F.lit(symbol)).alias("symbol"),
         parse_slash_date(F.trim(F.col("Date")), repair_swapped_dates).alias("trade_date"),
         level("Open").alias("open_price"),
         level("High").alias("high_price"),
@@ -54,34 +50,18 @@ def read_prices_csv(spark: SparkSession, path: str, symbol: str | None = None, r
     )
 
 
-def repair_swapped_dates(df: DataFrame, text_col: str, out_col: str = "trade_date") -> DataFrame:
-    """Parse ``text_col`` as a slash date, reading ``yyyy/dd/MM`` when the last
-    field is at most 12 and ``yyyy/MM/dd`` otherwise; junk gives NULL."""
-    return df.withColumn(out_col, parse_slash_date(F.trim(F.col(text_col)), True))
-
-
 def write_prices_csv(df: DataFrame, path: str, swap_small_days: bool = False) -> None:
-    """Write price series in the CSV layout above: one folder per symbol
-    (``symbol=<S>``) holding one file, newest session first. With
-    ``swap_small_days`` days 1-12 are written ``yyyy/dd/MM`` (the layout some
-    vendors export).
+    """Write price series in the CSV layout above, ``Symbol`` first, newest session
+    first within a series. With ``swap_small_days`` days 1-12 are written
+    ``yyyy/dd/MM`` (the layout some vendors export).
 
-    Each symbol's rows go to one task (a series has one row per calendar day),
-    so files are written in parallel across symbols and never funnel through
-    a single task.
+    Series are dealt to tasks by ranges of symbols, so the number of files
+    follows the size of the data, not the number of series.
     """
     d = F.col("trade_date")
     text = F.date_format(d, "yyyy/MM/dd")
     if swap_small_days:
         text = F.when(F.dayofmonth(d) <= 12, F.date_format(d, "yyyy/dd/MM")).otherwise(text)
-    out = df.select(
-        "symbol",
-        d.alias("_d"),
-        text.alias("Date"),
-        F.col("open_price").cast("string").alias("Open"),
-        F.col("high_price").cast("string").alias("High"),
-        F.col("low_price").cast("string").alias("Low"),
-        F.col("close_price").cast("string").alias("Close"),
-    )
-    by_symbol = by_series(out, "symbol").sortWithinPartitions("symbol", F.col("_d").desc()).drop("_d")
-    by_symbol.write.mode("overwrite").partitionBy("symbol").option("header", True).csv(path)
+    ordered = df.repartitionByRange("symbol").sortWithinPartitions("symbol", d.desc())
+    prices = [F.col(f"{c}_price").cast("string").alias(c.capitalize()) for c in ("open", "high", "low", "close")]
+    ordered.select(F.col("symbol").alias("Symbol"), text.alias("Date"), *prices).write.mode("overwrite").option("header", True).csv(path)

@@ -18,34 +18,24 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import bars
-from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
+from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists, values_of
 from marketlens.streaming.common import file_stream, run_merge
 
 
 def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_path: str) -> None:
     """Fold one batch of prints into the print store and refresh its days' bars."""
     fresh = bars.countable_prints(batch)
-    dates = F.broadcast(fresh.select("trade_date").distinct())  # one row per calendar day in the batch
     if table_exists(spark, store_path):
-        stored = spark.read.parquet(store_path).join(dates, "trade_date", "left_semi").select(*fresh.columns)
+        dates = values_of(fresh, "trade_date")
+        stored = spark.read.parquet(store_path).where(F.col("trade_date").isin(dates)).select(*fresh.columns)
         fresh = stored.unionByName(fresh)
     merged = fresh.dropDuplicates(["print_id"])
     staging = f"{store_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
     overwrite_table(merged, staging)
     staged = spark.read.parquet(staging)
-    overwrite_partitions(staged.repartition("trade_date"), store_path, ["trade_date"])
-    daily = bars.bar_aggregates(staged)
-    bars_out = daily.select(
-        "symbol",
-        "trade_date",
-        F.col("_first.price").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("_last.price").alias("close_price"),
-        "volume",
-        "print_count",
-    ).withColumn("date", F.col("trade_date"))
-    overwrite_partitions(bars_out.repartition("date"), bars_path, ["date"])
+    overwrite_partitions(bars.spread_days(staged, "trade_date", "print_id"), store_path, ["trade_date"])
+    daily = bars.bar_aggregates(staged).select(*bars.BAR_COLUMNS).withColumn("date", F.col("trade_date"))
+    overwrite_partitions(bars.spread_days(daily, "date", "symbol"), bars_path, ["date"])
     remove_own_folder(spark, staging)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import fundamentals
 from marketlens.operators.partitioning import hash_bucket
-from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists
+from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists, values_of
 from marketlens.streaming.common import file_stream, run_merge
 
 BUCKETS = 64
@@ -34,8 +34,7 @@ def merge_messages(spark: SparkSession, batch: DataFrame, summary_path: str) ->
     if not table_exists(spark, summary_path):
         overwrite_partitions(fresh, summary_path, ["bucket"])
         return
-    touched = F.broadcast(fresh.select("bucket").distinct())  # at most BUCKETS rows
-    stored = spark.read.parquet(summary_path).join(touched, "bucket", "left_semi")
+    stored = spark.read.parquet(summary_path).where(F.col("bucket").isin(values_of(fresh, "bucket")))
     merged = fundamentals.merge_summaries(stored.drop("bucket").unionByName(fresh.drop("bucket"))).withColumn("bucket", _bucket())
     staging = f"{summary_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
     overwrite_table(merged, staging)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators import trend
 from marketlens.operators.partitioning import by_series, hash_bucket
 from marketlens.plans.feed_jobs import refresh_current_prices
-from marketlens.sinks.tables import overwrite_partitions, replace_touched_partitions, table_exists
+from marketlens.sinks.tables import overwrite_partitions, replace_touched_partitions, table_exists, values_of
 from marketlens.streaming.common import file_stream, run_merge
 
 BUCKETS = 64
@@ -64,10 +64,10 @@ def merge_signals(spark: SparkSession, batch: DataFrame, current_path: str, quar
     touched = batch.select("symbol").distinct().withColumn("bucket", _bucket())
     fresh = latest_signals(touched_series(spark, batch, current_path)).withColumn("bucket", _bucket())
     if table_exists(spark, signal_path):
-        buckets = F.broadcast(touched.select("bucket").distinct())  # at most BUCKETS rows
+        buckets = values_of(touched, "bucket")
         kept = (
             spark.read.parquet(signal_path)
-            .join(buckets, "bucket", "left_semi")
+            .where(F.col("bucket").isin(buckets))
             .join(touched.select("symbol"), "symbol", "left_anti")
             .select(*SIGNAL_COLUMNS, "bucket")
         )

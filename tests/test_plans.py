@@ -69,11 +69,14 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, base, report):
     assert "WindowGroupLimit" in plan_text(report(spark, base))
 
 
-def test_price_analysis_shuffles_prices_twice_at_most(spark, base):
-    # De-duplication (combined per task) and the partitioning by symbol that
-    # the lag, both moving-average frames and the monthly aggregate share.
+def test_price_analysis_shuffles_prices_once(spark, base):
+    # De-duplication, the lag and the monthly aggregate share one partitioning by symbol.
     plan = plan_text(px.monthly_ranks(spark, base))
-    exchanges = re.findall(r"Exchange \(\d+\)\nInput", plan)
     hashes = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
-    assert len([h for h in hashes if "trade_date" in h or h.startswith("symbol")]) <= 2, hashes
-    assert len(exchanges) <= 3
+    assert len([h for h in hashes if "trade_date" in h or h.startswith("symbol")]) == 1, hashes
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_bars_are_built_without_sorting_prints(spark, base):
+    plan = plan_text(mk.daily_bars(spark, base))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
