@@ -485,21 +485,6 @@ WHERE c.sector IS NULL OR c.sector NOT IN (SELECT sector_name FROM sector_codes)
 # Holding the first-ranked sectors of each benchmark session over the next
 # session. The means and the compounding are in floating point here, so this
 # statement is compared with a tolerance, not exactly.
-SECTOR_ROTATION_BACKTEST = f"""
-WITH h AS ({SECTOR_ROTATION_HISTORY}),
-     {CURRENT}, {SERIES}, {RETURNS}, {MOVING},
-     nx AS (SELECT trade_date AS signal_date, LEAD(trade_date) OVER (ORDER BY trade_date) AS hold_date
-            FROM mv WHERE symbol = 'XMKT'),
-     picks AS (SELECT nx.hold_date, h.sector FROM h JOIN nx ON h.trade_date = nx.signal_date WHERE nx.hold_date IS NOT NULL),
-     r AS (SELECT rt.trade_date, co.sector, {RET_DOUBLE} AS ret FROM rt JOIN companies co ON co.symbol = rt.symbol
-           WHERE rt.pc IS NOT NULL AND co.sector IS NOT NULL),
-     d AS (SELECT r.trade_date, COUNT(DISTINCT r.sector) AS sectors, COUNT(*) AS symbols, AVG(r.ret) AS avg_ret
-           FROM r JOIN picks p ON p.hold_date = r.trade_date AND p.sector = r.sector GROUP BY r.trade_date)
-SELECT trade_date, sectors, symbols, ROUND(avg_ret, 4) AS avg_daily_return_pct,
-       ROUND((EXP(SUM(LN(1 + avg_ret / 100)) OVER (ORDER BY trade_date)) - 1) * 100, 4) AS cumulative_return_pct
-FROM d
-"""
-
 # ---------------------------------------------------------- index exports
 
 
@@ -655,6 +640,24 @@ SELECT company_id, trade_date, symbol, close_price, {_KNOWN}
 FROM e GROUP BY company_id, trade_date, symbol, close_price HAVING ANY_VALUE(gone) IS NULL OR MAX(k) > ANY_VALUE(gone)
 """
 
+SECTOR_ROTATION_BACKTEST = f"""
+WITH {CURRENT}, {SERIES}, {RETURNS},
+     h AS (SELECT DISTINCT trade_date, market_signal FROM ({SECTOR_ROTATION_HISTORY})),
+     nx AS (SELECT LEAD(trade_date) OVER (ORDER BY trade_date) AS trade_date, market_signal FROM h),
+     r AS (SELECT p.trade_date, sector, market_cap, dividend_yield, {RET_DOUBLE} AS ret
+           FROM ({POINT_IN_TIME_PANEL}) p JOIN rt ON rt.symbol = p.symbol AND rt.trade_date = p.trade_date WHERE pc IS NOT NULL),
+     s AS (SELECT trade_date, sector, SUM(market_cap) AS total_sector_cap, {r_mean6('dividend_yield')} AS avg_yield,
+                  COUNT(*) AS symbols, SUM(ret) AS ret_sum FROM r GROUP BY trade_date, sector),
+     g AS (SELECT s.*, RANK() OVER (PARTITION BY trade_date ORDER BY CASE WHEN market_signal = 'Bullish'
+                       THEN total_sector_cap ELSE avg_yield END DESC NULLS FIRST) AS rk
+           FROM s JOIN nx USING (trade_date)),
+     d AS (SELECT trade_date, COUNT(*) AS sectors, SUM(symbols) AS symbols, SUM(ret_sum) / SUM(symbols) AS avg_ret
+           FROM g WHERE rk = 1 AND sector IS NOT NULL GROUP BY trade_date)
+SELECT trade_date, sectors, symbols, ROUND(avg_ret, 4) AS avg_daily_return_pct,
+       ROUND((EXP(SUM(LN(1 + avg_ret / 100)) OVER (ORDER BY trade_date)) - 1) * 100, 4) AS cumulative_return_pct
+FROM d
+"""
+
 VALUATION_RETURN_STUDY = f"""
 WITH {CURRENT}, {SERIES}, {FIRST_LAST.format(period=month())},
      first_day AS (SELECT symbol, MIN(trade_date) AS trade_date FROM px GROUP BY symbol, {month()}),

@@ -6,7 +6,8 @@
    with the change feed applied (and its history), prints and feed messages
    without re-sent copies, distinct index export lines with the typed index
    table and its rejects, daily bars, and the sector label report.
-2. Rebuild every report from the current tables into ``<out>/reports/<name>``.
+2. Rebuild every report into ``<out>/reports/<name>``, from the current tables
+   or, where it tells what was known when, from the feeds as delivered.
 
 Re-running on the same inputs rewrites the same tables. The returned
 manifest lists each written table with its row count.
@@ -102,8 +103,6 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "index_yearly_returns": index_yearly_returns,
     "index_ma_cross_signal": index_ma_cross_signal,
     "index_monthly_regime": index_monthly_regime,
-    "sector_rotation_backtest": rot.sector_rotation_backtest,
-    "sector_rotation_drawdown": rot.sector_rotation_drawdown,
     "yearly_max_drawdown": px.yearly_max_drawdown,
     "rolling_volatility_20": px.rolling_volatility_20,
     "missing_sessions": studies.missing_sessions,
@@ -111,6 +110,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sector_momentum_backtest": studies.sector_momentum_backtest,
     "sector_cap_index": studies.sector_cap_index,
 }
+# Reports on what was known when: they need the feeds as delivered, not their current state.
+HISTORY_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "sector_rotation_backtest": rot.sector_rotation_backtest,
+    "sector_rotation_drawdown": rot.sector_rotation_drawdown,
+    "restated_monthly_returns": studies.restated_monthly_returns,
+    "point_in_time_panel": studies.point_in_time_panel,
+    "valuation_return_study": studies.valuation_return_study,
+}
 
 
 def refresh_current_tables(spark: SparkSession, base_dir: str, current_dir: str) -> list[str]:
@@ -161,10 +168,11 @@ def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, parallel_repor
     written = [f"current/{t}" for t in refresh_current_tables(spark, base_dir, current_dir)]
 
     def rebuild(name: str) -> str:
-        overwrite_table(REPORTS[name](spark, current_dir), f"{out_dir}/reports/{name}")
+        report = REPORTS[name](spark, current_dir) if name in REPORTS else HISTORY_REPORTS[name](spark, base_dir)
+        overwrite_table(report, f"{out_dir}/reports/{name}")
         return f"reports/{name}"
 
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        written += list(pool.map(rebuild, REPORTS))
+        written += list(pool.map(rebuild, [*REPORTS, *HISTORY_REPORTS]))
     counts = [(t, spark.read.parquet(f"{out_dir}/{t}").count()) for t in written]
     return spark.createDataFrame(counts, "table string, rows bigint").orderBy(F.col("table"))

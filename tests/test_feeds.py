@@ -3,6 +3,7 @@ index export ingest, price refresh idempotency, bars and the CSV round trip.
 All rows here are made up for the tests."""
 
 import datetime as dt
+import pathlib
 import random
 import tempfile
 from decimal import Decimal as D
@@ -12,6 +13,7 @@ from marketlens.operators import bars, fundamentals, prices
 from marketlens.plans import feed_jobs
 from marketlens.sources import index_levels
 from marketlens.sources.prices_csv import read_prices_csv, write_prices_csv
+from marketlens.streaming import bars_feed
 
 FIELDS = ["sector", "market_cap", "price_earnings", "dividend_yield"]
 
@@ -165,6 +167,37 @@ def test_price_refresh_is_idempotent_and_ignores_older_rows(spark):
     assert rejects == [(dt.date(2024, 1, 3), "high_below_low")]
 
 
+def _spoil(folder):
+    """Make the data files of a partition unreadable."""
+    files = list(pathlib.Path(folder).glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled for the test")
+
+
+def test_price_merge_reads_only_touched_years(spark):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    table = f"{out}/current"
+    feed_jobs.refresh_current_prices(spark, frames.closes(spark, [10, 11], start=dt.date(2023, 12, 31)), table, f"{out}/quarantine")
+    _spoil(f"{table}/year=2024")
+    feed_jobs.refresh_current_prices(spark, frames.closes(spark, [12], start=dt.date(2023, 12, 30)), table, f"{out}/quarantine")
+    merged = feed_jobs.read_current_prices(spark, f"{table}/year=2023").select("trade_date", "close_price").collect()
+    assert sorted(map(tuple, merged)) == [(dt.date(2023, 12, 30), D("12.00")), (dt.date(2023, 12, 31), D("10.00"))]
+
+
+def test_print_merge_reads_only_touched_days(spark):
+    def prints(*rows):
+        stamped = [(i, "AAA", dt.datetime(2024, 3, day, 15), D(price), 1, "X", None, False, dt.datetime(2024, 3, day, 15)) for i, day, price in rows]
+        return spark.createDataFrame(stamped, frames.PRINT_SCHEMA)
+
+    out = tempfile.mkdtemp(prefix="prints-")
+    bars_feed.merge_prints(spark, prints((1, 1, 10), (2, 4, 20)), f"{out}/store", f"{out}/bars")
+    _spoil(f"{out}/store/trade_date=2024-03-04")
+    bars_feed.merge_prints(spark, prints((3, 1, 12)), f"{out}/store", f"{out}/bars")
+    highs = {r.trade_date.day: r.high_price for r in feed_jobs.read_bars(spark, f"{out}/bars").collect()}
+    assert highs == {1: D("12.00"), 4: D("20.00")}
+
+
 def test_bars_match_brute_force(spark):
     rnd = random.Random(7)
     rows = []
