@@ -2,9 +2,10 @@
 
 Two models are learned from the training documents: token counts, for a smoothed
 unigram baseline, and a hierarchical Pitman-Yor model of the text's bytes. The
-vocabulary grows with the corpus, so it is never sent to every task. Documents are
-dealt into runs of bounded size; each run asks for the counts of its own distinct
-words and receives just these.
+vocabulary and the byte model grow with the corpus, so they are never sent to every
+task. Documents are dealt into runs of bounded size; each run asks for the counts of
+its own distinct words and the probabilities of its own distinct grams (a byte and
+the context before it), and receives just these.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,13 @@ from marketlens.llm import pitman_yor as py
 from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored
 
 RUN_CHARS = 24_000_000  # characters of text in a run, on average
-CONTEXT_DOCS = 2000  # training documents that decide which contexts open
+HELD_BYTES = 4_000_000  # text whose grams are sorted at once
+TOP = 2  # bytes of the longest contexts that are seated on the driver
+GROUP_GRAMS = 50_000  # distinct grams that are seated together, on average
 HELD_WORDS = 300_000  # distinct words that a task counts before it passes them on
 TEXTS = 30  # scored at once, so that arrays stay in the processor's cache
 END = b""  # the end of a text counts as a token of its own
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,12 +58,73 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield passed_on()
 
 
-def _asked_words(run: pa.Table) -> pa.Table:
-    """Distinct words of a run of documents."""
+def _distinct(texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of ``texts``, sorted, and how often each occurs."""
+    found, held, size = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size > HELD_BYTES:
+            found.append(np.unique(py.grams(held), return_counts=True))
+            held, size = [], 0
+    found.append(np.unique(py.grams(held), return_counts=True))
+    return _merged(found)
+
+
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the counts of equal grams."""
+    grams, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers with their lowest bytes first, then the next ones: small ones compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
+
+
+def _sorted_grams(data: bytes) -> np.ndarray:
+    """Grams that were packed as differences."""
+    return np.cumsum(_unpacked(data))
+
+
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the model, 0 to ``parts`` - 1, that has each gram."""
+    return ((grams.astype(np.uint64) * FACTOR >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _asked(run: pa.Table, parts: int) -> pa.Table:
+    """Distinct words of a run of documents, and its grams with their training counts: a row for each part of the model."""
     words: set[bytes] = set()
-    for text in run["text"]:
-        words.update(tokens(text.as_py()))
-    return pa.table({"run": pa.array([run["run"][0].as_py()] * len(words), pa.int64()), "word": pa.array(map(_hash, words), pa.int64())})
+
+    def plain(held_out: bool) -> Iterator[bytes]:
+        for text, held in zip(run["text"], run["held_out"], strict=True):
+            if (held.as_py() is not False) == held_out:
+                found = tokens(text.as_py())
+                words.update(found)
+                yield b" ".join(found[:-1])
+
+    unseen = _distinct(plain(True))[0]
+    grams, counts = _merged([_distinct(plain(False)), (unseen, np.zeros(len(unseen), np.int64))])
+    part = _part(grams, parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    n, m = len(words), len(rows)
+    columns = {
+        "run": pa.array([run["run"][0].as_py()] * (n + m), pa.int64()),
+        "word": pa.array([*map(_hash, words), *[None] * m], pa.int64()),
+        "part": pa.array([*[None] * n, *(p for p, _ in rows)], pa.int64()),
+        "grams": pa.array([*[None] * n, *(_packed(np.diff(grams[at], prepend=0)) for _, at in rows)], pa.binary()),
+        "counts": pa.array([*[None] * n, *(_packed(counts[at]) for _, at in rows)], pa.binary()),
+    }
+    return pa.table(columns)
 
 
 class _Counts(dict):
@@ -75,25 +141,83 @@ class _Counts(dict):
         return n
 
 
-def byte_model(training: DataFrame, id_col: str, text_col: str) -> tuple[py.Contexts, np.ndarray]:
-    """Open contexts and log10 probabilities, learned from all texts of ``training``."""
-    plain = lambda text: b" ".join(tokens(text)[:-1])
-    drawn = training.orderBy(F.xxhash64(id_col), id_col).select(id_col).limit(CONTEXT_DOCS)
-    sample = training.join(F.broadcast(drawn), id_col).select(text_col)
-    contexts = py.choose_contexts([plain(t) for (t,) in sample.toLocalIterator()])
-    size = len(contexts.values) * py.DISHES
+class _Probabilities:
+    """Log10 probability of every gram of a run, found by hash; those that share a slot, by search."""
+
+    def __init__(self, grams: np.ndarray, log10: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.log10 = grams[order], log10[order]
+        self.shift = np.uint64(63 - len(grams).bit_length())
+        self.at = np.zeros(2 ** (64 - int(self.shift)), np.int32)
+        self.at[self._slot(self.grams)] = np.arange(len(grams))
+
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return grams.view(np.uint64) * FACTOR >> self.shift
+
+    def of(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text and its end."""
+        grams = py.grams(texts)
+        at = self.at[self._slot(grams)]
+        other = np.flatnonzero(self.grams[at] != grams)
+        at[other] = np.searchsorted(self.grams, grams[other])
+        sizes = np.array([len(t) + 1 for t in texts])
+        return np.add.reduceat(self.log10[at].astype(np.float64), np.cumsum(sizes) - sizes)
+
+
+def byte_model(asked: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of every gram in ``asked``, learned from all their training counts.
+
+    Contexts of up to ``TOP`` bytes are few whatever the corpus and are seated on
+    the driver. The subtrees below them are dealt into groups of bounded size. The
+    two take turns: each is seated given the other's last state.
+    """
+
+    def total(rows: pa.Table) -> pa.Table:
+        found = [(_sorted_grams(g.as_py()), _unpacked(n.as_py())) for g, n in zip(rows["grams"], rows["counts"], strict=True)]
+        grams, counts = _merged(found)
+        return pa.table({"gram": grams, "n": counts})
+
+    counted = stored(asked.groupBy("part").applyInArrow(total, "gram long, n long"), "lm_score/grams")
+    groups = counted.count() // GROUP_GRAMS + 1
+    below = counted.groupBy(F.col("gram").bitwiseAND(F.lit(py.shorter(TOP + 1))).alias("gram")).agg(F.max("n").alias("n"))
+    tables = below.select(F.col("gram").bitwiseAND(F.lit(py.shorter(TOP))).alias("gram"), F.least("n", F.lit(1)).alias("n"))
+
+    def top(tables: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        seats = tables.groupBy("gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
+        grams = seats["gram"].to_numpy(np.int64)
+        root = np.zeros(1, np.int64), np.full(1, 1 / 256)
+        return grams, py.fit(grams, seats["n"].to_numpy(np.int64), 0, TOP, root, 0)[0]
+
+    subtree = F.shiftright("gram", 8).bitwiseAND(F.lit(py.shorter(TOP)))
+    subtrees = counted.withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(groups))).groupBy("group")
+
+    def seated(above: tuple[np.ndarray, np.ndarray], rows: pa.Table) -> tuple[np.ndarray, ...]:
+        grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
+        order = np.argsort(grams)
+        return grams[order], *py.fit(grams[order], counts[order], TOP + 1, py.MAX_CONTEXT, above, rows["group"][0].as_py())
+
+    first = top(tables)
+
+    def send(rows: pa.Table) -> pa.Table:
+        _, _, above, customers = seated(first, rows)
+        return pa.table({"gram": above, "n": customers})
+
+    second = top(subtrees.applyInArrow(send, "gram long, n long"))
+
+    def predict(rows: pa.Table) -> pa.Table:
+        grams, predicted, _, _ = seated(second, rows)
+        return pa.table({"part": _part(grams, parts), "gram": grams, "log10": np.log10(predicted).astype(np.float32)})
+
+    return subtrees.applyInArrow(predict, "part long, gram long, log10 float")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in slices(batches, TEXTS):
-            counts += np.bincount(py.seats(contexts, [plain(t.as_py()) for t in batch.column(0)]), minlength=size)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["seat", "n"])
 
-    seats = training.select(text_col).mapInArrow(count, "seat long, n long").groupBy("seat").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size, np.int64)
-    counts[seats["seat"].to_numpy(np.int64)] = seats["n"].to_numpy(np.int64)
-    return contexts, py.fit(contexts, counts.reshape(-1, py.DISHES))
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Log10 probabilities of the grams that each run asks of a part of the model."""
+    grams, log10 = model["gram"].to_numpy(), model["log10"].to_numpy()
+    order = np.argsort(grams)
+    grams, log10 = grams[order], log10[order]
+    found = [log10[np.searchsorted(grams, _sorted_grams(g.as_py()))].tobytes() for g in asked["grams"]]
+    return pa.table({"run": asked["run"], "grams": asked["grams"], "log10": pa.array(found, pa.binary())})
 
 
 def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,24 +235,32 @@ def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     training = rows.where(~F.col("held_out"))
     counts = stored(training.select("text").mapInArrow(_count_tokens, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "lm_score/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    contexts, log10 = byte_model(training, "id", "text")
 
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    runs = rows.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(chars // RUN_CHARS + 1)).alias("run"))
-    asked = runs.groupBy("run").applyInArrow(_asked_words, "run long, word long")
-    known = asked.join(counts, "word").select("run", "word", "n")
+    parts = chars // RUN_CHARS + 1
+    runs = rows.select("id", "text", "held_out", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("run"))
+    asked = runs.groupBy("run").applyInArrow(lambda run: _asked(run, parts), "run long, word long, part long, grams binary, counts binary")
+    asked = stored(asked, "lm_score/asked")
+    asked_grams = asked.where("part is not null")
+    model = byte_model(asked_grams.select("part", "grams", "counts"), parts)
+    answers = asked_grams.select("run", "part", "grams").groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answer, "run long, grams binary, log10 binary")
+    known = asked.where("part is null").join(counts, "word").select("run", "word", "n").unionByName(answers, allowMissingColumns=True)
 
-    def score(run: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        known = _Counts(vocabulary["word"].to_numpy(), vocabulary["n"].to_numpy())
+    def score(run: pa.Table, known: pa.Table) -> pa.Table:
+        vocabulary = known.filter(pc.is_valid(known["word"]))
+        words = _Counts(vocabulary["word"].to_numpy(), vocabulary["n"].to_numpy())
+        answers = known.filter(pc.is_valid(known["grams"]))
+        grams = [_sorted_grams(g.as_py()) for g in answers["grams"]]
+        probabilities = _Probabilities(np.concatenate(grams), np.frombuffer(b"".join(answers["log10"].to_pylist()), np.float32))
         sizes, seen, base, model = [], [], [], []
         for start in range(0, len(run), TEXTS):
             texts = [tokens(t.as_py()) for t in run["text"].slice(start, TEXTS)]
-            for words in texts:
-                n = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            for text in texts:
+                n = np.fromiter(map(words.__getitem__, text), np.int64, len(text))
                 sizes.append(len(n))
                 seen.append(int((n > 0).sum()))
                 base.append(float(np.log10(n + 0.1).sum() - len(n) * np.log10(total + 0.1 * (distinct + 1))))
-            model.append(py.score(contexts, log10, [b" ".join(words[:-1]) for words in texts]))
+            model.append(probabilities.of([b" ".join(text[:-1]) for text in texts]))
         scores = np.concatenate(model) if model else np.zeros(0)
         return pa.table({id_col: run["id"], "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(seen, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": scores})
 

@@ -1,169 +1,106 @@
-"""A hierarchical Pitman-Yor model of bytes, seated by Gibbs sampling.
+"""A hierarchical Pitman-Yor model of bytes, seated by sampling.
 
 Every context, the last few bytes, is a restaurant whose dishes are the next
 bytes. A customer who opens a table is a customer of the parent restaurant, the
-longest shorter context, so contexts share what they have in common. Text is
-scored with the predictive probabilities averaged over several seatings.
-
-The restaurants are fixed in number: only the most frequent contexts open. All
-training bytes take part as customers of their longest open context.
+context without its first byte, so contexts share what they have in common. Text
+is scored with the predictive probabilities averaged over several seatings.
+
+Every context that the training texts hold is open, so the model grows with them.
+A gram is a context and its next byte, packed into an integer: the next byte is
+its lowest byte, the one before it the second lowest. Grams that end alike form
+subtrees, and ``fit`` seats a range of context lengths for any set of whole
+subtrees, given the probabilities of the contexts above them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
 MAX_CONTEXT = 6  # bytes
-CONTEXTS = 12_288  # restaurants for each length of context, at most
-DISHES = 64  # the most frequent bytes, and one dish for all others
 DISCOUNT, STRENGTH = 0.4, 1.0
-SWEEPS, AVERAGED = 10, 5  # Gibbs sweeps, and how many of the last are averaged
+SWEEPS, AVERAGED = 10, 5  # sweeps over all restaurants, and how many of the last are averaged
 
 END = b"\n"
-_SLOT_BITS = 20
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of ``texts``, each with an end, after enough ends to fill the first context, and the places to predict."""
-    padded = [END * MAX_CONTEXT + t + END for t in texts]
-    data = np.frombuffer(b"".join(padded), np.uint8)
-    sizes = np.array([len(p) for p in padded])
-    first = np.cumsum(sizes) - sizes
-    predicted = np.ones(len(data), bool)
-    for i in range(MAX_CONTEXT):
-        predicted[first + i] = False
-    return data, np.flatnonzero(predicted)
+def grams(texts: list[bytes]) -> np.ndarray:
+    """Gram of every byte of ``texts`` and of the end of each; before a text stand ends only."""
+    padded = [END * 7 + t + END for t in texts]
+    data = b"".join(padded)
+    sizes = np.array([len(p) for p in padded], np.int64)
+    packed = np.ndarray(max(len(data) - 7, 0), ">i8", data, strides=(1,)) if data else np.zeros(0, np.int64)
+    predicted = np.ones(len(packed), bool)
+    later = (np.cumsum(sizes) - sizes)[1:]
+    for i in range(7):
+        predicted[later + i - 7] = False
+    return packed[predicted].astype(np.int64) & shorter(MAX_CONTEXT)
 
 
-def _slot(values: np.ndarray, length: int) -> np.ndarray:
-    return (values * np.uint64(8) + np.uint64(length)) * _FACTOR >> np.uint64(64 - _SLOT_BITS)
+def shorter(length: int) -> int:
+    """Mask that cuts the context of a gram to ``length`` bytes."""
+    return 256 ** (length + 1) - 1
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """Open contexts and dishes.
+def _seat(customers: np.ndarray, others: np.ndarray, above: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Tables that the customers of each dish take, arriving one after another.
 
-    ``values`` and ``lengths`` have the packed bytes and the length of each
-    context, number 0 being the empty one; ``table`` finds their numbers by hash.
-    ``dishes`` has the dish of each byte.
+    ``others`` has the tables of the restaurant's other dishes, ``above`` the
+    dish's probability in the parent. Customers who join a table are skipped: the
+    next one to open a table is drawn at once, from a beta-geometric distribution.
     """
-
-    values: np.ndarray
-    lengths: np.ndarray
-    table: np.ndarray
-    dishes: np.ndarray
-
-    def longest(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Number of the longest open context before each place in ``at``."""
-        known = self.values * np.uint64(8) + self.lengths.astype(np.uint64)
-        wide = data.astype(np.uint64)
-        value = np.zeros(len(data), np.uint64)
-        found = np.zeros(len(data), np.int32)
-        for length in range(1, MAX_CONTEXT + 1):
-            value[length:] |= wide[:-length] << np.uint64(8 * (length - 1))
-            number = self.table[_slot(value, length)]
-            np.copyto(found, number, where=known[number] == value * np.uint64(8) + np.uint64(length))
-        return found[at]
-
-    def parents(self) -> np.ndarray:
-        """Number of the longest open context that is a proper suffix of each; 0 for the shortest."""
-        known = {(int(v), int(n)): i for i, (v, n) in enumerate(zip(self.values, self.lengths, strict=True))}
-        parents = np.zeros(len(self.values), np.int64)
-        for (value, length), i in known.items():
-            shorter = (known.get((value & (256**n - 1), n)) for n in range(length - 1, 0, -1))
-            parents[i] = next((p for p in shorter if p is not None), 0)
-        return parents
-
-
-def choose_contexts(texts: list[bytes], contexts: int = CONTEXTS) -> Contexts:
-    """Open the most frequent contexts of a sample. Of two that share a slot, the first one opens."""
-    data, at = stream(texts) if texts else (np.zeros(0, np.uint8), np.zeros(0, np.int64))
-    values, lengths = [np.zeros(1, np.uint64)], [np.zeros(1, np.int64)]
-    table = np.zeros(2**_SLOT_BITS, np.int32)
-    value, size = np.zeros(len(at), np.uint64), 1
-    for length in range(1, MAX_CONTEXT + 1):
-        value |= data[at - length].astype(np.uint64) << np.uint64(8 * (length - 1))
-        found, counts = np.unique(value, return_counts=True)
-        best = found[np.argsort(-counts, kind="stable")[:contexts]]
-        slots = _slot(best, length)
-        first = np.sort(np.unique(slots, return_index=True)[1])
-        best = best[first][table[slots[first]] == 0]
-        table[_slot(best, length)] = np.arange(size, size + len(best))
-        size += len(best)
-        values.append(best)
-        lengths.append(np.full(len(best), length))
-    dishes = np.full(256, DISHES - 1)
-    dishes[np.argsort(-np.bincount(data, minlength=256), kind="stable")[: DISHES - 1]] = np.arange(DISHES - 1)
-    return Contexts(np.concatenate(values), np.concatenate(lengths), table, dishes)
-
-
-def _seat(customers: np.ndarray, opening: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Tables that ``customers`` of a dish take, arriving one after another and later in growing blocks.
-
-    ``opening`` weighs a new table against the customers who sit already.
-    """
-    tables, seated = np.minimum(customers, 1), 1
+    tables = np.minimum(customers, 1)
     left = np.flatnonzero(customers > 1)
+    seated = np.ones(len(left), np.int64)
     while len(left):
-        block = max(1, seated // 8)
-        arriving = np.minimum(block, customers[left] - seated)
-        weight = opening[left]
-        sitting = np.maximum(seated + arriving / 2 - 0.5 - DISCOUNT * tables[left], 1 - DISCOUNT)
-        tables[left] += random.binomial(arriving, weight / (weight + sitting))
-        seated += block
-        left = left[customers[left] > seated]
+        opening = (STRENGTH + DISCOUNT * (others[left] + tables[left])) * above[left]
+        chance = np.maximum(random.beta(opening, seated - DISCOUNT * tables[left]), 1e-15)
+        seated += np.minimum(random.geometric(chance), customers[left])
+        opens = seated <= customers[left]
+        left, seated = left[opens], seated[opens]
+        tables[left] += 1
     return tables
 
 
-def fit(contexts: Contexts, counts: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Log10 probabilities of a next byte of each dish in each context.
+def fit(cells: np.ndarray, customers: np.ndarray, first: int, last: int, above: tuple[np.ndarray, np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seat the contexts of ``first`` to ``last`` bytes.
 
-    ``counts`` has a row per context and a column per dish: the customers whose
-    longest open context it is. The bytes that share the last dish are equally
-    likely.
+    ``cells`` has distinct grams with contexts of ``last`` bytes, ``customers``
+    their customers. ``above`` has sorted grams with contexts one byte shorter than
+    ``first``, and their probabilities. Returns the probability of every cell, and
+    the customers sent to each gram above.
     """
     random = np.random.default_rng(seed)
-    parents, own = contexts.parents(), counts.astype(np.int64)
-    levels = [np.flatnonzero(contexts.lengths == n) for n in range(MAX_CONTEXT + 1)]
-    tables, customers = np.minimum(own, 1), own.copy()
-    predicted = np.full(own.shape, 1 / DISHES)
-    mean = np.zeros(own.shape)
-    for sweep in range(SWEEPS):
-        # Seat the longest contexts first: their tables are the parents' customers.
-        customers = own.copy()
-        for level in reversed(levels):
-            rows, dishes = np.nonzero(customers[level])
-            rows = level[rows]
-            above = np.where(rows > 0, predicted[parents[rows], dishes], 1 / DISHES)
-            opening = (STRENGTH + DISCOUNT * tables.sum(axis=1))[rows] * above
-            tables[level] = 0
-            tables[rows, dishes] = _seat(customers[rows, dishes], opening, random)
-            if level is not levels[0]:
-                np.add.at(customers, parents[level], tables[level])
+    levels = []  # restaurant and parent's cell of each cell, from the longest contexts on
+    for length in range(last, first - 1, -1):
+        restaurant = np.unique(cells >> 8, return_inverse=True)[1]
+        cells, parent = np.unique(cells & (shorter(length - 1)), return_inverse=True)
+        levels.append((restaurant, parent))
+    top = above[1][np.searchsorted(above[0], cells)]
+
+    added = lambda index, values: np.bincount(index, values).astype(np.int64)
+    seated, arriving = [], customers
+    for _, parent in levels:
+        seated.append((arriving, np.minimum(arriving, 1)))
+        arriving = added(parent, seated[-1][1])
+
+    mean = np.zeros(len(customers))
+    for sweep in range(SWEEPS + 1):
         # Predict from the shortest context on: each falls back on its parent.
-        for level in levels:
-            if len(level):
-                above = predicted[parents[level]] if level is not levels[0] else 1 / DISHES
-                back = STRENGTH + DISCOUNT * tables[level].sum(axis=1, keepdims=True)
-                sitting = customers[level] - DISCOUNT * tables[level]
-                predicted[level] = (sitting + back * above) / (STRENGTH + customers[level].sum(axis=1, keepdims=True))
-        if sweep >= SWEEPS - AVERAGED:
+        backed, predicted = [], top
+        for (restaurant, parent), (guests, tables) in zip(reversed(levels), reversed(seated), strict=True):
+            backed.append(predicted[parent])
+            back = STRENGTH + DISCOUNT * np.bincount(restaurant, tables)
+            total = STRENGTH + np.bincount(restaurant, guests)
+            predicted = (guests - DISCOUNT * tables + back[restaurant] * backed[-1]) / total[restaurant]
+        if sweep > SWEEPS - AVERAGED:
             mean += predicted / AVERAGED
-    mean[:, -1] /= 256 - (DISHES - 1)
-    return np.log10(mean).astype(np.float32)
-
-
-def seats(contexts: Contexts, texts: list[bytes]) -> np.ndarray:
-    """Context and dish of every byte of ``texts`` and their ends, as one number."""
-    data, at = stream(texts)
-    return contexts.longest(data, at) * DISHES + contexts.dishes[data[at]]
-
-
-def score(contexts: Contexts, log10: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Log10 probability of each text and its end."""
-    each = log10.reshape(-1)[seats(contexts, texts)].astype(np.float64)
-    sizes = np.array([len(t) + 1 for t in texts])
-    return np.add.reduceat(each, np.cumsum(sizes) - sizes)
+        if sweep == SWEEPS:
+            break
+        # Seat the longest contexts first: their tables are the parents' customers.
+        arriving = customers
+        for i, (restaurant, parent) in enumerate(levels):
+            before = seated[i][1]
+            others = np.bincount(restaurant, before)[restaurant] - before
+            seated[i] = arriving, _seat(arriving, others, backed[-1 - i], random)
+            arriving = added(parent, seated[i][1])
+    return mean, cells, arriving

@@ -123,6 +123,14 @@ def test_scores_add_up_and_held_out_text_is_expected(spark, odd):
     assert lm_score.lm_scores(odd, F.lit(True)).where("n_known = 0 and score < 0").count() == len(ODD)
 
 
+def test_rare_script_is_learned(spark):
+    draw = random.Random(4)
+    common = [(i, " ".join("".join(draw.choices([chr(c) for c in range(33, 127)], k=6)) for _ in range(40))) for i in range(300)]
+    docs = spark.createDataFrame([*common, *[(1000 + i, "жюлы" * 30) for i in range(4)]], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_score.lm_scores(docs, F.col("doc_id") == 1000).collect()}
+    assert -0.2 < got[1000] / len(("жюлы" * 30).encode()) < 0
+
+
 PAGE = """<html><head><title>T{n}</title><style>p{{}}</style></head><body><nav><ul><li>Menu</ul></nav><div><p>Every page says so.</p></div>
 <article><h1>Head &amp; {n}</h1><p><b>First<br>line.<p>Second {n}</p><form>Send</form><div class="comments">Nice</div></article><footer>f</footer>"""
 
