@@ -1,9 +1,10 @@
 """Main text of web pages: site templates are found by counting, and removed.
 
 Every container element of a page is hashed with all that it holds. One that
-recurs on many pages of a host, under different titles, belongs to the site's
-template and is deleted, as are elements whose tag or class says that they are
-menus, notices, adverts, forms or comments. The article is what remains.
+recurs on a good share of a host's pages belongs to the site's template and is
+deleted, unless it lies in an article element. So are elements whose tag or class
+says that they are menus, notices, adverts, forms or comments. The article is what
+remains. Pages with the same text count as one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import slices, stored
 
-MIN_PAGES = 5  # titles under which a subtree recurs on a host before it counts as template
+MIN_PAGES = 5  # pages of a host that hold a subtree before it counts as template
+MIN_SHARE = 0.1  # and their share of the host's pages
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -71,9 +73,9 @@ def _is_boilerplate(tag: str, attributes: str, within_main: bool) -> bool:
     return False
 
 
-def parse(html: str) -> tuple[Element, str]:
-    """The element tree of a page, forgiving of missing end tags, and its title."""
-    root, title = Element("html"), ""
+def parse(html: str) -> Element:
+    """The element tree of a page, forgiving of missing end tags."""
+    root = Element("html")
     stack, at = [root], 0
     while found := TAG.search(html, at):
         if found.start() > at:
@@ -96,8 +98,7 @@ def parse(html: str) -> tuple[Element, str]:
             continue
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            text, at = html[at : close.start() if close else len(html)], close.end() if close else len(html)
-            title = title or (text if tag == "title" else "")
+            at = close.end() if close else len(html)
             continue
         if tag in INLINE:  # boilerplate within a line ends with its own end tag
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -118,7 +119,7 @@ def parse(html: str) -> tuple[Element, str]:
             stack.append(element)
     if at < len(html) and not re.match(r"</?[a-zA-Z]|<!", html[at:]):
         stack[-1].children.append(html[at:])
-    return root, " ".join(unescape(title).split())
+    return root
 
 
 def digests(element: Element, found: dict[int, int]) -> int:
@@ -137,45 +138,50 @@ def holds_main(element: Element) -> bool:
 
 def article(html: str | None, template: set[int]) -> str:
     """Main text of a page without subtrees whose hash is in ``template``."""
-    root, _ = parse(html or "")
+    return text_of(parse(html or ""), template)
+
+
+def text_of(root: Element, template: set[int]) -> str:
+    """Main text of a parsed page; a template is not looked for within an article or main element."""
     found: dict[int, int] = {}
     if template:
         digests(root, found)
     blocks: list[list[str]] = [[]]
 
-    def walk(element: Element, inside: bool) -> None:
+    def walk(element: Element, inside: bool, within_main: bool) -> None:
         for child in element.children:
             if not isinstance(child, Element):
                 if inside:
                     blocks[-1].append(child)
-            elif not child.boilerplate and found.get(id(child)) not in template:
+            elif not child.boilerplate and (within_main or found.get(id(child)) not in template):
                 blocks.append([])
-                walk(child, inside or child.tag in MAIN)
+                walk(child, inside or child.tag in MAIN, within_main or child.tag in MAIN)
                 blocks.append([])
 
-    walk(root, not holds_main(root))
+    walk(root, not holds_main(root), False)
     texts = (" ".join(unescape("".join(b)).split()) for b in blocks)
     return "\n\n".join(t for t in texts if t)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        pages, hosts, titles, hashes = [], [], [], []
+        pages, hosts, texts, hashes = [], [], [], []
         for page, host, html in zip(*batch.columns, strict=True):
-            root, title = parse(html.as_py() or "")
+            root = parse(html.as_py() or "")
             found: dict[int, int] = {}
             digests(root, found)
-            for digest in set(found.values()):
+            text = xxhash.xxh64_intdigest(text_of(root, set()).encode("utf-8", "surrogatepass")) - 2**63
+            for digest in {None, *found.values()}:  # null stands for the page itself
                 pages.append(page)
                 hosts.append(host.as_py())
-                titles.append(xxhash.xxh64_intdigest(title) - 2**63)
+                texts.append(text)
                 hashes.append(digest)
-        columns = [pa.array([p.as_py() for p in pages], batch.column(0).type), pa.array(hosts, pa.string()), pa.array(titles, pa.int64()), pa.array(hashes, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "host", "title", "subtree"])
+        columns = [pa.array([p.as_py() for p in pages], batch.column(0).type), pa.array(hosts, pa.string()), pa.array(texts, pa.int64()), pa.array(hashes, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "host", "text", "subtree"])
 
 
 def main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Extract the main text of every page.
 
@@ -188,8 +194,11 @@ def main_text(
     host = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][^:/?#]*://(?:[^/?#@]*@)?([^/?#]*)", 1)
     id_type = pages.schema[id_col].dataType.simpleString()
     parts = pages.select(F.col(id_col).alias("id"), F.lower(host).alias("host"), F.col(html_col).cast("string").alias("html"))
-    subtrees = stored(parts.mapInArrow(_subtrees, f"id {id_type}, host string, title long, subtree long"), "page_text/subtrees")
-    recurring = subtrees.groupBy("host", "subtree").agg(F.count_distinct("title").alias("titles")).where(F.col("titles") >= min_pages)
+    subtrees = stored(parts.mapInArrow(_subtrees, f"id {id_type}, host string, text long, subtree long"), "page_text/subtrees")
+    held = subtrees.groupBy("host", "subtree").agg(F.count_distinct("text").alias("pages")).where(F.col("subtree").isNull() | (F.col("pages") >= min_pages))
+    held = stored(held, "page_text/held")
+    hosts = held.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
+    recurring = held.where("subtree is not null").join(hosts, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
     recurring = stored(recurring.select("host", "subtree"), "page_text/templates")
     templates = subtrees.join(recurring, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("template"))
 

@@ -142,3 +142,12 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     want = {i: f"Head & {i}\n\nFirst line.\n\nSecond {i}" for i in range(6)} | {10 + i: f"Text {i}\n\ncut &am" for i in range(6)}
     assert got == want | {20: "", 21: "", 22: "no markup <"}
+
+
+def test_templates_are_shared_by_many_pages_and_lie_outside_articles(spark):
+    shared = "<ul><li>Shared list</ul>"
+    plain = [(i, f"http://a.example/{i}", f"<title>Site</title><div>Bar</div><p>Text {i}</p>{shared if i < 5 else ''}") for i in range(60)]
+    marked = [(100 + i, f"http://b.example/{i}", f"<title>{i}</title><div>Bar</div><article><p>Text {i}</p>{shared}</article>") for i in range(6)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(plain + marked, "page_id long, url string, html string")).collect()}
+    want = {i: f"Text {i}" + "\n\nShared list" * (i < 5) for i in range(60)}
+    assert got == want | {100 + i: f"Text {i}\n\nShared list" for i in range(6)}
