@@ -131,11 +131,6 @@ def digests(element: Element, found: dict[int, int]) -> int:
     return digest
 
 
-def holds_main(element: Element) -> bool:
-    """Whether an article or main element lies within ``element``."""
-    return any(isinstance(c, Element) and (c.tag in MAIN or holds_main(c)) for c in element.children)
-
-
 def article(html: str | None, template: set[int]) -> str:
     """Main text of a page without subtrees whose hash is in ``template``."""
     return text_of(parse(html or ""), template)
@@ -146,21 +141,25 @@ def text_of(root: Element, template: set[int]) -> str:
     found: dict[int, int] = {}
     if template:
         digests(root, found)
-    blocks: list[list[str]] = [[]]
 
-    def walk(element: Element, inside: bool, within_main: bool) -> None:
-        for child in element.children:
-            if not isinstance(child, Element):
-                if inside:
-                    blocks[-1].append(child)
-            elif not child.boilerplate and (within_main or found.get(id(child)) not in template):
-                blocks.append([])
-                walk(child, inside or child.tag in MAIN, within_main or child.tag in MAIN)
-                blocks.append([])
+    def read(whole: bool) -> str:
+        blocks: list[list[str]] = [[]]
+
+        def walk(element: Element, within_main: bool) -> None:
+            for child in element.children:
+                if not isinstance(child, Element):
+                    if whole or within_main:
+                        blocks[-1].append(child)
+                elif not child.boilerplate and (within_main or found.get(id(child)) not in template):
+                    blocks.append([])
+                    walk(child, within_main or child.tag in MAIN)
+                    blocks.append([])
+
+        walk(root, False)
+        texts = (" ".join(unescape("".join(b)).split()) for b in blocks)
+        return "\n\n".join(t for t in texts if t)
 
-    walk(root, not holds_main(root), False)
-    texts = (" ".join(unescape("".join(b)).split()) for b in blocks)
-    return "\n\n".join(t for t in texts if t)
+    return read(whole=False) or read(whole=True)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,8 +185,8 @@ def main_text(
     """Extract the main text of every page.
 
     Returns one row per input row: ``id_col``, ``url_col`` and ``text``, whose
-    blocks are separated by an empty line. If a page has an article or main
-    element, its text comes from there. Null and empty pages have no text. Pages
+    blocks are separated by an empty line. If article or main elements
+    outside boilerplate hold text, the page's text comes from there. Null and empty pages have no text. Pages
     with a null address share one host; rows that repeat an id share their
     templates.
     """

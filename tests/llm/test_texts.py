@@ -151,3 +151,9 @@ def test_templates_are_shared_by_many_pages_and_lie_outside_articles(spark):
     got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(plain + marked, "page_id long, url string, html string")).collect()}
     want = {i: f"Text {i}" + "\n\nShared list" * (i < 5) for i in range(60)}
     assert got == want | {100 + i: f"Text {i}\n\nShared list" for i in range(6)}
+
+
+def test_articles_that_are_comments_or_teasers_do_not_hide_the_text():
+    others = '<article class="comment">Nice</article><aside><article>Teaser</article></aside>'
+    assert page_text.article(f"<div><p>The text.</p></div>{others}<article></article>", set()) == "The text."
+    assert page_text.article(f"<div>Bar</div><main>The text.</main>{others}", set()) == "The text."
