@@ -167,6 +167,16 @@ def test_price_refresh_is_idempotent_and_ignores_older_rows(spark):
     assert rejects == [(dt.date(2024, 1, 3), "high_below_low")]
 
 
+def test_delivery_without_a_date_keeps_all_rejects(spark):
+    row = lambda symbol, day: (symbol, day, D("5"), D("4"), D("6"), D("12.00"), 1, "eod_vendor_a", frames.BASE_TIME)
+    out = tempfile.mkdtemp(prefix="refresh-")
+    for rows in ([row("AAA", dt.date(2024, 1, 3)), row("AAA", None)], [row("BBB", None)], [row("AAA", dt.date(2023, 1, 3))]):
+        feed_jobs.refresh_current_prices(spark, spark.createDataFrame(rows, frames.PRICE_SCHEMA), f"{out}/current", f"{out}/quarantine")
+    want = {("AAA", dt.date(2024, 1, 3)), ("AAA", dt.date(2023, 1, 3)), ("AAA", None), ("BBB", None)}
+    for table in (feed_jobs.read_current_prices(spark, f"{out}/current"), feed_jobs.read_quarantine(spark, f"{out}/quarantine")):
+        assert sorted(map(str, table.select("symbol", "trade_date").collect())) == sorted(map(str, spark.createDataFrame(list(want), "symbol string, trade_date date").collect()))
+
+
 def _spoil(folder):
     """Make the data files of a partition unreadable."""
     files = list(pathlib.Path(folder).glob("*.parquet"))
