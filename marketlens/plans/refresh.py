@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import company_reports as co
+from marketlens.plans import discovery_reports as found
 from marketlens.plans import feed_jobs
 from marketlens.plans import market_reports as mk
 from marketlens.plans import price_reports as px
@@ -109,6 +110,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trend_following_backtest": studies.trend_following_backtest,
     "sector_momentum_backtest": studies.sector_momentum_backtest,
     "sector_cap_index": studies.sector_cap_index,
+    "closest_sector_peers": found.closest_sector_peers,
+    "undominated_companies": found.undominated_companies,
+    "issuer_name_matches": found.issuer_name_matches,
+    "last_higher_close": found.last_higher_close,
+    "exponential_trend": found.exponential_trend,
+    "volume_bars": found.volume_bars,
+    "print_bursts": found.print_bursts,
+    "active_symbols_30d": found.active_symbols_30d,
 }
 # Reports on what was known when: they need the feeds as delivered, not their current state.
 HISTORY_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -36,6 +36,17 @@ def run_merge(
         finally:
             batch.unpersist()
 
+    return run_batches(stream, each_batch, checkpoint_path, name, available_now)
+
+
+def run_batches(
+    stream: DataFrame,
+    each_batch: Callable[[DataFrame, int], None],
+    checkpoint_path: str,
+    name: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch and its number to ``each_batch``; a replayed batch keeps its number."""
     # A fresh suffix keeps names unique when several loaders run in one session.
     writer = stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
