@@ -15,16 +15,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="marketlens-tests-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("marketlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -80,3 +80,17 @@ def test_price_analysis_shuffles_prices_once(spark, base):
 def test_bars_are_built_without_sorting_prints(spark, base):
     plan = plan_text(mk.daily_bars(spark, base))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_a_company_with_many_messages_is_spread_over_tasks(spark, base):
+    from marketlens.plans.feed_jobs import clean_feed
+    from marketlens.operators.fundamentals import fundamentals_history
+    from marketlens.sources.tables import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(fundamentals_history(read_table(spark, base, "companies"), clean_feed(read_table(spark, base, "fundamental_updates"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The running maxima are taken after a shuffle by company and time range.
+    assert re.search(r"hashpartitioning\(company_id#\d+L?, _range#\d+, \d+\), REPARTITION_BY_COL", plan)
