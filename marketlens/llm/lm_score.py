@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from marketlens.llm import pitman_yor as py
 from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored
 
-RUN_CHARS = 24_000_000  # characters of text in a run, on average
-HELD_BYTES = 4_000_000  # text whose grams are sorted at once
+RUN_CHARS = 12_000_000  # characters of text in a run, on average
+HELD_BYTES = 2_000_000  # text whose grams are sorted at once
 TOP = 2  # bytes of the longest contexts that are seated on the driver
 GROUP_GRAMS = 50_000  # distinct grams that are seated together, on average
 HELD_WORDS = 300_000  # distinct words that a task counts before it passes them on
@@ -191,21 +191,21 @@ def byte_model(asked: DataFrame, parts: int) -> DataFrame:
     subtree = F.shiftright("gram", 8).bitwiseAND(F.lit(py.shorter(TOP)))
     subtrees = counted.withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(groups))).groupBy("group")
 
-    def seated(above: tuple[np.ndarray, np.ndarray], rows: pa.Table) -> tuple[np.ndarray, ...]:
+    def seated(above: tuple[np.ndarray, np.ndarray], rows: pa.Table, sweeps: int) -> tuple[np.ndarray, ...]:
         grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
         order = np.argsort(grams)
-        return grams[order], *py.fit(grams[order], counts[order], TOP + 1, py.MAX_CONTEXT, above, rows["group"][0].as_py())
+        return grams[order], *py.fit(grams[order], counts[order], TOP + 1, py.MAX_CONTEXT, above, rows["group"][0].as_py(), sweeps)
 
     first = top(tables)
 
     def send(rows: pa.Table) -> pa.Table:
-        _, _, above, customers = seated(first, rows)
+        _, _, above, customers = seated(first, rows, py.FIRST_SWEEPS)
         return pa.table({"gram": above, "n": customers})
 
     second = top(subtrees.applyInArrow(send, "gram long, n long"))
 
     def predict(rows: pa.Table) -> pa.Table:
-        grams, predicted, _, _ = seated(second, rows)
+        grams, predicted, _, _ = seated(second, rows, py.SWEEPS)
         return pa.table({"part": _part(grams, parts), "gram": grams, "log10": np.log10(predicted).astype(np.float32)})
 
     return subtrees.applyInArrow(predict, "part long, gram long, log10 float")

@@ -18,7 +18,9 @@ import numpy as np
 
 MAX_CONTEXT = 6  # bytes
 DISCOUNT, STRENGTH = 0.4, 1.0
-SWEEPS, AVERAGED = 10, 5  # sweeps over all restaurants, and how many of the last are averaged
+SWEEPS, AVERAGED = 4, 2  # sweeps over all restaurants, and how many of the last are averaged
+FIRST_SWEEPS = 2  # when only the tables matter, not the probabilities
+EXACT = 128  # customers of a dish whose tables are drawn at once, a power of two
 
 END = b"\n"
 
@@ -41,15 +43,39 @@ def shorter(length: int) -> int:
     return 256 ** (length + 1) - 1
 
 
+def _arrangements(customers: int) -> np.ndarray:
+    """Log weight of all ways to seat 1, 2, ... customers at 1, 2, ... tables: generalised Stirling numbers."""
+    found = np.full((customers + 1, customers + 1), -np.inf)
+    found[1, 1] = 0
+    tables = np.arange(1, customers + 1)
+    for n in range(1, customers):
+        joining = np.log(np.maximum(n - DISCOUNT * tables, 1e-300))
+        found[n + 1, 1:] = np.logaddexp(found[n, :-1], joining + found[n, 1:])
+    return found
+
+
+ARRANGEMENTS = _arrangements(EXACT)
+
+
 def _seat(customers: np.ndarray, others: np.ndarray, above: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Tables that the customers of each dish take, arriving one after another.
+    """Take the customers of each dish out and seat them again, given all others: the tables that they take.
 
-    ``others`` has the tables of the restaurant's other dishes, ``above`` the
-    dish's probability in the parent. Customers who join a table are skipped: the
-    next one to open a table is drawn at once, from a beta-geometric distribution.
+    ``others`` has the tables of the restaurant's other dishes, ``above`` the dish's
+    probability in the parent. Up to ``EXACT`` customers, the number of tables is drawn
+    from its distribution given the rest of the restaurant. More are seated one after
+    another, which comes close for a dish that has many tables; those who join a table
+    are skipped, and the next to open one is drawn at once.
     """
     tables = np.minimum(customers, 1)
-    left = np.flatnonzero(customers > 1)
+    most = 2
+    while most <= EXACT:
+        dishes = np.flatnonzero((customers > most // 2) & (customers <= most))
+        opening = np.log(STRENGTH + DISCOUNT * (others[dishes, None] + np.arange(most))) + np.log(above[dishes, None])
+        weight = ARRANGEMENTS[customers[dishes], 1 : most + 1] + np.cumsum(opening, axis=1)
+        weight = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+        tables[dishes] = 1 + (weight < random.random(len(dishes))[:, None] * weight[:, -1:]).sum(axis=1)
+        most *= 2
+    left = np.flatnonzero(customers > EXACT)
     seated = np.ones(len(left), np.int64)
     while len(left):
         opening = (STRENGTH + DISCOUNT * (others[left] + tables[left])) * above[left]
@@ -61,7 +87,7 @@ def _seat(customers: np.ndarray, others: np.ndarray, above: np.ndarray, random:
     return tables
 
 
-def fit(cells: np.ndarray, customers: np.ndarray, first: int, last: int, above: tuple[np.ndarray, np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fit(cells: np.ndarray, customers: np.ndarray, first: int, last: int, above: tuple[np.ndarray, np.ndarray], seed: int, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seat the contexts of ``first`` to ``last`` bytes.
 
     ``cells`` has distinct grams with contexts of ``last`` bytes, ``customers``
@@ -84,7 +110,7 @@ def fit(cells: np.ndarray, customers: np.ndarray, first: int, last: int, above:
         arriving = added(parent, seated[-1][1])
 
     mean = np.zeros(len(customers))
-    for sweep in range(SWEEPS + 1):
+    for sweep in range(sweeps + 1):
         # Predict from the shortest context on: each falls back on its parent.
         backed, predicted = [], top
         for (restaurant, parent), (guests, tables) in zip(reversed(levels), reversed(seated), strict=True):
@@ -92,9 +118,9 @@ def fit(cells: np.ndarray, customers: np.ndarray, first: int, last: int, above:
             back = STRENGTH + DISCOUNT * np.bincount(restaurant, tables)
             total = STRENGTH + np.bincount(restaurant, guests)
             predicted = (guests - DISCOUNT * tables + back[restaurant] * backed[-1]) / total[restaurant]
-        if sweep > SWEEPS - AVERAGED:
+        if sweep > sweeps - AVERAGED:
             mean += predicted / AVERAGED
-        if sweep == SWEEPS:
+        if sweep == sweeps:
             break
         # Seat the longest contexts first: their tables are the parents' customers.
         arriving = customers
