@@ -3,9 +3,10 @@
 Two models are learned from the training documents: token counts, for a smoothed
 unigram baseline, and a hierarchical Pitman-Yor model of the text's bytes. The
 vocabulary and the byte model grow with the corpus, so they are never sent to every
-task. Documents are dealt into runs of bounded size; each run asks for the counts of
-its own distinct words and the probabilities of its own distinct grams (a byte and
-the context before it), and receives just these.
+task. Documents are packed into runs of bounded size; each run lists its own distinct
+words and distinct grams (a byte and the context before it) with their training counts.
+The lists of all runs make up the models, which are kept in parts, and each run receives
+the counts and probabilities of just what it listed.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import pitman_yor as py
 from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored
 
-RUN_CHARS = 12_000_000  # characters of text in a run, on average
+RUN_BYTES = 12_000_000  # text in a run, at most, unless a single one is longer
 HELD_BYTES = 2_000_000  # text whose grams are sorted at once
 TOP = 2  # bytes of the longest contexts that are seated on the driver
 GROUP_GRAMS = 50_000  # distinct grams that are seated together, on average
-HELD_WORDS = 300_000  # distinct words that a task counts before it passes them on
 TEXTS = 30  # scored at once, so that arrays stay in the processor's cache
 END = b""  # the end of a text counts as a token of its own
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -42,20 +43,30 @@ def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - 2**63
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put neighbouring documents into runs: their ids, and their words in one compressed block, a line for each text."""
+    task, number, size, held = TaskContext.get().partitionId(), 0, 0, []
 
-    def passed_on() -> pa.RecordBatch:
-        columns = [pa.array(map(_hash, counts), pa.int64()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+    def packed() -> pa.RecordBatch:
+        ids, texts, held_out = zip(*held, strict=True)
+        columns = [pa.array([task * 2**32 + number]), pa.array([ids], pa.list_(kind)), pa.array([held_out]), pa.array([zstandard.compress(b"\n".join(texts))])]
+        return pa.RecordBatch.from_arrays(columns, ["run", "ids", "held_out", "texts"])
 
     for batch in slices(batches):
-        for text in batch.column(0):
-            counts.update(tokens(text.as_py()))
-        if len(counts) > HELD_WORDS:
-            yield passed_on()
-            counts.clear()
-    yield passed_on()
+        kind = batch.column(0).type
+        for doc, text, held_out in zip(*batch.columns, strict=True):
+            plain = b" ".join(tokens(text.as_py())[:-1])
+            if held and size + len(plain) > RUN_BYTES:
+                yield packed()
+                number, size, held = number + 1, 0, []
+            held.append((doc.as_py(), plain, held_out.as_py() is not False))
+            size += len(plain)
+    if held:
+        yield packed()
+
+
+def _texts(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split(b"\n")
 
 
 def _distinct(texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +83,12 @@ def _distinct(texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal grams."""
-    grams, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(grams, kind="stable")
-    grams, counts = grams[order], counts[order]
-    first = np.flatnonzero(np.diff(grams, prepend=-1))
-    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+    """Sum the counts of equal keys."""
+    keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -89,8 +100,8 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
 
 
-def _sorted_grams(data: bytes) -> np.ndarray:
-    """Grams that were packed as differences."""
+def _sorted(data: bytes) -> np.ndarray:
+    """Keys that were packed as differences."""
     return np.cumsum(_unpacked(data))
 
 
@@ -99,32 +110,36 @@ def _part(grams: np.ndarray, parts: int) -> np.ndarray:
     return ((grams.astype(np.uint64) * FACTOR >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
-def _asked(run: pa.Table, parts: int) -> pa.Table:
-    """Distinct words of a run of documents, and its grams with their training counts: a row for each part of the model."""
-    words: set[bytes] = set()
-
-    def plain(held_out: bool) -> Iterator[bytes]:
-        for text, held in zip(run["text"], run["held_out"], strict=True):
-            if (held.as_py() is not False) == held_out:
-                found = tokens(text.as_py())
-                words.update(found)
-                yield b" ".join(found[:-1])
-
-    unseen = _distinct(plain(True))[0]
-    grams, counts = _merged([_distinct(plain(False)), (unseen, np.zeros(len(unseen), np.int64))])
-    part = _part(grams, parts)
+def _lists(keys: np.ndarray, counts: np.ndarray, parts: int) -> dict[int, tuple[bytes, bytes]]:
+    """Sorted keys and their counts, packed for each part of the model."""
+    part = _part(keys, parts)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    n, m = len(words), len(rows)
-    columns = {
-        "run": pa.array([run["run"][0].as_py()] * (n + m), pa.int64()),
-        "word": pa.array([*map(_hash, words), *[None] * m], pa.int64()),
-        "part": pa.array([*[None] * n, *(p for p, _ in rows)], pa.int64()),
-        "grams": pa.array([*[None] * n, *(_packed(np.diff(grams[at], prepend=0)) for _, at in rows)], pa.binary()),
-        "counts": pa.array([*[None] * n, *(_packed(counts[at]) for _, at in rows)], pa.binary()),
-    }
-    return pa.table(columns)
+    return {p: (_packed(np.diff(keys[order[a:b]], prepend=0)), _packed(counts[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b}
+
+
+def _ask(parts: int):
+    """Distinct words and grams of each run with their training counts: a row for each part of the model and kind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            row = batch.to_pylist()[0]
+            texts = list(zip(_texts(row["texts"]), row["held_out"], strict=True))
+            words: Counter[bytes] = Counter()
+            for text, held_out in texts:
+                found = (*text.split(), END)
+                words.update(dict.fromkeys(found, 0) if held_out else found)
+            hashes, counts = np.fromiter(map(_hash, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
+            del words
+            order = np.argsort(hashes)
+            unseen = _distinct(text for text, held_out in texts if held_out)[0]
+            grams = _merged([_distinct(text for text, held_out in texts if not held_out), (unseen, np.zeros(len(unseen), np.int64))])
+            for is_word, found in ((True, (hashes[order], counts[order])), (False, grams)):
+                lists = _lists(*found, parts)
+                columns = [pa.array([row["run"]] * len(lists), pa.int64()), pa.array(list(lists), pa.int64()), pa.array([is_word] * len(lists)), *(pa.array(c, pa.binary()) for c in zip(*lists.values(), strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["run", "part", "is_word", "keys", "counts"])
+
+    return run
 
 
 class _Counts(dict):
@@ -164,20 +179,19 @@ class _Probabilities:
         return np.add.reduceat(self.log10[at].astype(np.float64), np.cumsum(sizes) - sizes)
 
 
-def byte_model(asked: DataFrame, parts: int) -> DataFrame:
-    """Log10 probability of every gram in ``asked``, learned from all their training counts.
+def _total(rows: pa.Table) -> pa.Table:
+    """Training counts of one kind of keys in a part of the model, summed over all runs."""
+    keys, counts = _merged([(_sorted(k.as_py()), _unpacked(n.as_py())) for k, n in zip(rows["keys"], rows["counts"], strict=True)])
+    return pa.table({"part": pa.array([rows["part"][0].as_py()] * len(keys), pa.int64()), "is_word": pa.array([rows["is_word"][0].as_py()] * len(keys), pa.bool_()), "key": keys, "n": counts})
+
+
+def byte_model(counted: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of every gram in ``counted``, learned from all their training counts.
 
     Contexts of up to ``TOP`` bytes are few whatever the corpus and are seated on
     the driver. The subtrees below them are dealt into groups of bounded size. The
     two take turns: each is seated given the other's last state.
     """
-
-    def total(rows: pa.Table) -> pa.Table:
-        found = [(_sorted_grams(g.as_py()), _unpacked(n.as_py())) for g, n in zip(rows["grams"], rows["counts"], strict=True)]
-        grams, counts = _merged(found)
-        return pa.table({"gram": grams, "n": counts})
-
-    counted = stored(asked.groupBy("part").applyInArrow(total, "gram long, n long"), "lm_score/grams")
     groups = counted.count() // GROUP_GRAMS + 1
     below = counted.groupBy(F.col("gram").bitwiseAND(F.lit(py.shorter(TOP + 1))).alias("gram")).agg(F.max("n").alias("n"))
     tables = below.select(F.col("gram").bitwiseAND(F.lit(py.shorter(TOP))).alias("gram"), F.least("n", F.lit(1)).alias("n"))
@@ -206,18 +220,18 @@ def byte_model(asked: DataFrame, parts: int) -> DataFrame:
 
     def predict(rows: pa.Table) -> pa.Table:
         grams, predicted, _, _ = seated(second, rows, py.SWEEPS)
-        return pa.table({"part": _part(grams, parts), "gram": grams, "log10": np.log10(predicted).astype(np.float32)})
+        return pa.table({"part": _part(grams, parts), "is_word": np.zeros(len(grams), bool), "key": grams, "value": np.log10(predicted).astype(np.float32)})
 
-    return subtrees.applyInArrow(predict, "part long, gram long, log10 float")
+    return subtrees.applyInArrow(predict, "part long, is_word boolean, key long, value float")
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Log10 probabilities of the grams that each run asks of a part of the model."""
-    grams, log10 = model["gram"].to_numpy(), model["log10"].to_numpy()
-    order = np.argsort(grams)
-    grams, log10 = grams[order], log10[order]
-    found = [log10[np.searchsorted(grams, _sorted_grams(g.as_py()))].tobytes() for g in asked["grams"]]
-    return pa.table({"run": asked["run"], "grams": asked["grams"], "log10": pa.array(found, pa.binary())})
+    """What a part of the model has for the keys that each run lists."""
+    keys, values = model["key"].to_numpy(), model["value"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    found = [values[np.searchsorted(keys, _sorted(k.as_py()))].tobytes() for k in asked["keys"]]
+    return pa.table({"run": asked["run"], "is_word": asked["is_word"], "keys": asked["keys"], "found": pa.array(found, pa.binary())})
 
 
 def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,42 +245,41 @@ def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     Null and empty texts consist of their end alone. Without training rows all
     bytes are equally likely. Words are told apart by 64-bit hashes.
     """
+    id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), held_out.alias("held_out"))
-    training = rows.where(~F.col("held_out"))
-    counts = stored(training.select("text").mapInArrow(_count_tokens, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "lm_score/counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = chars // RUN_CHARS + 1
-    runs = rows.select("id", "text", "held_out", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("run"))
-    asked = runs.groupBy("run").applyInArrow(lambda run: _asked(run, parts), "run long, word long, part long, grams binary, counts binary")
-    asked = stored(asked, "lm_score/asked")
-    asked_grams = asked.where("part is not null")
-    model = byte_model(asked_grams.select("part", "grams", "counts"), parts)
-    answers = asked_grams.select("run", "part", "grams").groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answer, "run long, grams binary, log10 binary")
-    known = asked.where("part is null").join(counts, "word").select("run", "word", "n").unionByName(answers, allowMissingColumns=True)
-
-    def score(run: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary = known.filter(pc.is_valid(known["word"]))
-        words = _Counts(vocabulary["word"].to_numpy(), vocabulary["n"].to_numpy())
-        answers = known.filter(pc.is_valid(known["grams"]))
-        grams = [_sorted_grams(g.as_py()) for g in answers["grams"]]
-        probabilities = _Probabilities(np.concatenate(grams), np.frombuffer(b"".join(answers["log10"].to_pylist()), np.float32))
+    runs = stored(rows.mapInArrow(_pack_runs, f"run long, ids array<{id_type}>, held_out array<boolean>, texts binary"), "lm_score/runs")
+    parts = max(1, runs.count())
+    asked = stored(runs.mapInArrow(_ask(parts), "run long, part long, is_word boolean, keys binary, counts binary"), "lm_score/asked")
+    counted = stored(asked.drop("run").groupBy("part", "is_word").applyInArrow(_total, "part long, is_word boolean, key long, n long"), "lm_score/counted")
+    words = counted.where("is_word")
+    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+
+    # Counts travel as floats, like probabilities; those of words are exact up to 2 ** 24 and as good as exact beyond.
+    model = byte_model(counted.where("not is_word").select(F.col("key").alias("gram"), "n"), parts)
+    model = model.union(words.select("part", "is_word", "key", F.col("n").cast("float")))
+    answers = asked.drop("counts").groupBy("part", "is_word").cogroup(model.groupBy("part", "is_word")).applyInArrow(_answer, "run long, is_word boolean, keys binary, found binary")
+
+    def score(run: pa.Table, answers: pa.Table) -> pa.Table:
+        found = {}
+        for is_word in (True, False):
+            mine = [(_sorted(a["keys"]), np.frombuffer(a["found"], np.float32)) for a in answers.to_pylist() if a["is_word"] == is_word]
+            found[is_word] = [np.concatenate(x) for x in zip(*mine, strict=True)]
+        words, probabilities = _Counts(*found[True]), _Probabilities(*found[False])
+        all_texts = _texts(run["texts"][0].as_py())
         sizes, seen, base, model = [], [], [], []
-        for start in range(0, len(run), TEXTS):
-            texts = [tokens(t.as_py()) for t in run["text"].slice(start, TEXTS)]
+        for start in range(0, len(all_texts), TEXTS):
+            texts = all_texts[start : start + TEXTS]
             for text in texts:
-                n = np.fromiter(map(words.__getitem__, text), np.int64, len(text))
+                n = np.fromiter(map(words.__getitem__, (*text.split(), END)), np.int64)
                 sizes.append(len(n))
                 seen.append(int((n > 0).sum()))
                 base.append(float(np.log10(n + 0.1).sum() - len(n) * np.log10(total + 0.1 * (distinct + 1))))
-            model.append(probabilities.of([b" ".join(text[:-1]) for text in texts]))
-        scores = np.concatenate(model) if model else np.zeros(0)
-        return pa.table({id_col: run["id"], "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(seen, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": scores})
+            model.append(probabilities.of(texts))
+        ids = run["ids"].combine_chunks().flatten()
+        return pa.table({id_col: ids, "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(seen, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": np.concatenate(model)})
 
-    id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, n_tokens long, n_known long, base_score double, score double"
-    scored = runs.groupBy("run").cogroup(known.groupBy("run")).applyInArrow(score, schema)
+    scored = runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(score, schema)
     return scored.select(
         id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")
     )
