@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from marketlens.llm import pitman_yor as py
 from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored
 
-RUN_BYTES = 12_000_000  # text in a run, at most, unless a single one is longer
+RUN_BYTES = 16_000_000  # text in a run, at most, unless a single one is longer
 HELD_BYTES = 2_000_000  # text whose grams are sorted at once
 TOP = 2  # bytes of the longest contexts that are seated on the driver
 GROUP_GRAMS = 50_000  # distinct grams that are seated together, on average
+STEPS = 2000  # to which a log10 probability is rounded, in one
 TEXTS = 30  # scored at once, so that arrays stay in the processor's cache
 END = b""  # the end of a text counts as a token of its own
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -92,12 +94,12 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Integers with their lowest bytes first, then the next ones: small ones compress well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers, compressed: their lowest bytes first, then the next ones, as high bytes are much alike."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
 
 
 def _sorted(data: bytes) -> np.ndarray:
@@ -105,17 +107,36 @@ def _sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data))
 
 
-def _part(grams: np.ndarray, parts: int) -> np.ndarray:
-    """Part of the model, 0 to ``parts`` - 1, that has each gram."""
-    return ((grams.astype(np.uint64) * FACTOR >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+def _part(keys: np.ndarray, parts: int, is_word: bool) -> np.ndarray:
+    """Part of the model, 0 to ``parts`` - 1, that has each key. Keys close to each other share one, so their differences are small."""
+    spread = keys.view(np.uint64) if is_word else (keys >> 24).view(np.uint64) * FACTOR
+    return ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _lists(keys: np.ndarray, counts: np.ndarray, parts: int) -> dict[int, tuple[bytes, bytes]]:
-    """Sorted keys and their counts, packed for each part of the model."""
-    part = _part(keys, parts)
+def _by_part(keys: np.ndarray, parts: int, is_word: bool) -> dict[int, np.ndarray]:
+    """Places of the keys that each part has."""
+    part = _part(keys, parts, is_word)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    return {p: (_packed(np.diff(keys[order[a:b]], prepend=0)), _packed(counts[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b}
+    return {p: order[a:b] for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b}
+
+
+def _words(texts: list[bytes], held_out: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct tokens of a run, and their training counts."""
+    words: Counter[bytes] = Counter()
+    for text, held in zip(texts, held_out, strict=True):
+        found = (*text.split(), END)
+        words.update(dict.fromkeys(found, 0) if held else found)
+    return _merged([(np.fromiter(map(_hash, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words)))])
+
+
+def _grams(texts: list[bytes], held_out: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams of a run, and their training counts."""
+    unseen = _distinct(text for text, held in zip(texts, held_out, strict=True) if held)[0]
+    return _merged([_distinct(text for text, held in zip(texts, held_out, strict=True) if not held), (unseen, np.zeros(len(unseen), np.int64))])
+
+
+KINDS = {True: _words, False: _grams}
 
 
 def _ask(parts: int):
@@ -124,20 +145,14 @@ def _ask(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             row = batch.to_pylist()[0]
-            texts = list(zip(_texts(row["texts"]), row["held_out"], strict=True))
-            words: Counter[bytes] = Counter()
-            for text, held_out in texts:
-                found = (*text.split(), END)
-                words.update(dict.fromkeys(found, 0) if held_out else found)
-            hashes, counts = np.fromiter(map(_hash, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
-            del words
-            order = np.argsort(hashes)
-            unseen = _distinct(text for text, held_out in texts if held_out)[0]
-            grams = _merged([_distinct(text for text, held_out in texts if not held_out), (unseen, np.zeros(len(unseen), np.int64))])
-            for is_word, found in ((True, (hashes[order], counts[order])), (False, grams)):
-                lists = _lists(*found, parts)
-                columns = [pa.array([row["run"]] * len(lists), pa.int64()), pa.array(list(lists), pa.int64()), pa.array([is_word] * len(lists)), *(pa.array(c, pa.binary()) for c in zip(*lists.values(), strict=True))]
-                yield pa.RecordBatch.from_arrays(columns, ["run", "part", "is_word", "keys", "counts"])
+            texts = _texts(row["texts"])
+            for is_word, distinct in KINDS.items():
+                keys, counts = distinct(texts, row["held_out"])
+                found = [
+                    {"run": row["run"], "part": part, "is_word": is_word, "keys": _packed(np.diff(keys[at], prepend=0)), "counts": _packed(counts[at])}
+                    for part, at in _by_part(keys, parts, is_word).items()
+                ]
+                yield pa.RecordBatch.from_pylist(found)
 
     return run
 
@@ -146,8 +161,7 @@ class _Counts(dict):
     """Training count of every word of a run, looked up by hash when first asked for."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
+        self.hashes, self.counts = hashes, counts
 
     def __missing__(self, word: bytes) -> int:
         key = _hash(word)
@@ -160,8 +174,7 @@ class _Probabilities:
     """Log10 probability of every gram of a run, found by hash; those that share a slot, by search."""
 
     def __init__(self, grams: np.ndarray, log10: np.ndarray):
-        order = np.argsort(grams)
-        self.grams, self.log10 = grams[order], log10[order]
+        self.grams, self.log10 = grams, log10
         self.shift = np.uint64(63 - len(grams).bit_length())
         self.at = np.zeros(2 ** (64 - int(self.shift)), np.int32)
         self.at[self._slot(self.grams)] = np.arange(len(grams))
@@ -186,7 +199,7 @@ def _total(rows: pa.Table) -> pa.Table:
 
 
 def byte_model(counted: DataFrame, parts: int) -> DataFrame:
-    """Log10 probability of every gram in ``counted``, learned from all their training counts.
+    """Log10 probability of every gram in ``counted``, negative and in ``STEPS``, learned from all their training counts.
 
     Contexts of up to ``TOP`` bytes are few whatever the corpus and are seated on
     the driver. The subtrees below them are dealt into groups of bounded size. The
@@ -220,18 +233,18 @@ def byte_model(counted: DataFrame, parts: int) -> DataFrame:
 
     def predict(rows: pa.Table) -> pa.Table:
         grams, predicted, _, _ = seated(second, rows, py.SWEEPS)
-        return pa.table({"part": _part(grams, parts), "is_word": np.zeros(len(grams), bool), "key": grams, "value": np.log10(predicted).astype(np.float32)})
+        return pa.table({"part": _part(grams, parts, False), "is_word": np.zeros(len(grams), bool), "key": grams, "value": np.rint(-STEPS * np.log10(predicted)).astype(np.int64)})
 
-    return subtrees.applyInArrow(predict, "part long, is_word boolean, key long, value float")
+    return subtrees.applyInArrow(predict, "part long, is_word boolean, key long, value long")
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """What a part of the model has for the keys that each run lists."""
+    """What a part of the model has for the keys that each run lists, in the order of the list."""
     keys, values = model["key"].to_numpy(), model["value"].to_numpy()
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
-    found = [values[np.searchsorted(keys, _sorted(k.as_py()))].tobytes() for k in asked["keys"]]
-    return pa.table({"run": asked["run"], "is_word": asked["is_word"], "keys": asked["keys"], "found": pa.array(found, pa.binary())})
+    found = [_packed(values[np.searchsorted(keys, _sorted(k.as_py()))]) for k in asked["keys"]]
+    return pa.table({**{c: asked[c] for c in ("run", "part", "is_word")}, "found": pa.array(found, pa.binary())})
 
 
 def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,18 +267,21 @@ def lm_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     words = counted.where("is_word")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
 
-    # Counts travel as floats, like probabilities; those of words are exact up to 2 ** 24 and as good as exact beyond.
     model = byte_model(counted.where("not is_word").select(F.col("key").alias("gram"), "n"), parts)
-    model = model.union(words.select("part", "is_word", "key", F.col("n").cast("float")))
-    answers = asked.drop("counts").groupBy("part", "is_word").cogroup(model.groupBy("part", "is_word")).applyInArrow(_answer, "run long, is_word boolean, keys binary, found binary")
+    model = model.union(words.select("part", "is_word", "key", F.col("n")))
+    answers = asked.drop("counts").groupBy("part", "is_word").cogroup(model.groupBy("part", "is_word")).applyInArrow(_answer, "run long, part long, is_word boolean, found binary")
 
     def score(run: pa.Table, answers: pa.Table) -> pa.Table:
+        all_texts, held_out = _texts(run["texts"][0].as_py()), run["held_out"][0].as_py()
+        # The run lists its keys again; only what was found for them has travelled.
         found = {}
-        for is_word in (True, False):
-            mine = [(_sorted(a["keys"]), np.frombuffer(a["found"], np.float32)) for a in answers.to_pylist() if a["is_word"] == is_word]
-            found[is_word] = [np.concatenate(x) for x in zip(*mine, strict=True)]
-        words, probabilities = _Counts(*found[True]), _Probabilities(*found[False])
-        all_texts = _texts(run["texts"][0].as_py())
+        for is_word, distinct_keys in KINDS.items():
+            keys = distinct_keys(all_texts, held_out)[0]
+            values, places = np.zeros(len(keys), np.int64), _by_part(keys, parts, is_word)
+            for answer in answers.filter(pc.equal(answers["is_word"], is_word)).to_pylist():
+                values[places[answer["part"]]] = _unpacked(answer["found"])
+            found[is_word] = keys, values
+        words, probabilities = _Counts(*found[True]), _Probabilities(found[False][0], (found[False][1] / -STEPS).astype(np.float32))
         sizes, seen, base, model = [], [], [], []
         for start in range(0, len(all_texts), TEXTS):
             texts = all_texts[start : start + TEXTS]
