@@ -36,13 +36,15 @@ INLINE = set(
 )
 BOILERPLATE = set("nav footer aside form script style noscript template head menu dialog button select textarea iframe object svg canvas".split())
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
-# Words of class names and ids that mark an element as boilerplate.
+# Words of class names and ids that mark an element as boilerplate, if no other words but the neutral ones stand beside them.
 BOILERPLATE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer "
     "header masthead cookie cookies consent notice newsletter subscribe signup popup modal overlay comment comments disqus reply replies share sharing "
     "social related recommended widget toolbar pagination pager skip".split()
 )
+NEUTRAL_WORDS = set("site page global main top bottom left right primary secondary box bar list block section wrapper container area links form item items banner js inner outer".split())
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}  # never boilerplate by their class alone
 # A start tag closes an open element of these kinds, unless a tag of the last set stands between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "body", "select", "nav", "footer", "aside", "form"}
@@ -52,27 +54,40 @@ CONTAINERS = {"div", "section", "aside", "nav", "ul", "ol", "dl", "table", "head
 
 @dataclass
 class Element:
-    """An element, whether it is boilerplate by its own tag, and its children: texts, line breaks and elements."""
+    """An element, whether it is boilerplate by its own tag or class, lies in a main element or holds one, and its children: texts and elements."""
 
     tag: str
     boilerplate: bool = False
+    within_main: bool = False
+    holds_main: bool = False
     children: list = field(default_factory=list)
 
 
 def _is_boilerplate(tag: str, attributes: str, within_main: bool) -> bool:
     if tag in BOILERPLATE or (tag == "header" and not within_main):
         return True
-    if tag in MAIN or tag in ("html", "body") or "=" not in attributes:
-        marks = BOILERPLATE_WORDS & {"comment", "comments"} if tag == "article" else set()
+    if tag in MAIN or tag in HEADINGS or tag in ("html", "body") or "=" not in attributes:
+        marks = {"comment", "comments"} if tag == "article" else set()
     else:
         marks = BOILERPLATE_WORDS
     for name, *values in ATTRIBUTE.findall(attributes):
-        words = re.split(r"[^a-z0-9]+", "".join(values).lower())
-        if marks.intersection(words) or (name.lower() == "role" and BOILERPLATE_ROLES.intersection(words)):
-            return True
+        for value in "".join(values).lower().split():
+            words = set(re.split(r"[^a-z0-9]+", value)) - {""}
+            if (words & marks and words <= marks | NEUTRAL_WORDS) or (name.lower() == "role" and value in BOILERPLATE_ROLES):
+                return True
     return False
 
 
+def _skip(html: str, tag: str, at: int) -> int:
+    """End of an element within a line that starts before ``at``, whatever elements of its kind it holds; ``at`` if it has no end."""
+    depth, end = 1, at
+    for found in re.finditer(rf"<(/?){tag}\b[^>]*>", html[at:], re.I):
+        depth += -1 if found[1] else 1
+        if not depth:
+            return end + found.end()
+    return at
+
+
 def parse(html: str) -> Element:
     """The element tree of a page, forgiving of missing end tags."""
     root = Element("html")
@@ -101,8 +116,7 @@ def parse(html: str) -> Element:
             at = close.end() if close else len(html)
             continue
         if tag in INLINE:  # boilerplate within a line ends with its own end tag
-            close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = close.end() if close else at
+            at = _skip(html, tag, at)
             continue
         if stack[-1].tag == "p":  # a block ends an open paragraph
             stack.pop()
@@ -113,8 +127,14 @@ def parse(html: str) -> Element:
                     break
                 if stack[i].tag in SCOPES:
                     break
-        element = Element(tag, _is_boilerplate(tag, attributes, any(e.tag in MAIN for e in stack)))
+        within_main = stack[-1].within_main or stack[-1].tag in MAIN
+        element = Element(tag, _is_boilerplate(tag, attributes, within_main), within_main)
         stack[-1].children.append(element)
+        if tag in ("main", "h1"):
+            for around in reversed(stack):
+                if around.holds_main:
+                    break
+                around.holds_main = True
         if tag not in VOID:
             stack.append(element)
     if at < len(html) and not re.match(r"</?[a-zA-Z]|<!", html[at:]):
@@ -122,13 +142,16 @@ def parse(html: str) -> Element:
     return root
 
 
-def digests(element: Element, found: dict[int, int]) -> int:
-    """Hash of a subtree; ``found`` gets that of every container in it by identity."""
-    inner = "\0".join(f"{digests(c, found)}" if isinstance(c, Element) else " ".join(c.split()) for c in element.children)
-    digest = xxhash.xxh64_intdigest(f"{element.tag}\0{inner}") - 2**63
-    if element.tag in CONTAINERS:
-        found[id(element)] = digest
-    return digest
+def digests(root: Element) -> dict[int, int]:
+    """Hash of every container in a page with all that it holds, by identity."""
+    elements = [root]
+    for element in elements:
+        elements.extend(c for c in element.children if isinstance(c, Element))
+    found = {}
+    for element in reversed(elements):  # children come before what holds them
+        inner = "\0".join(f"{found[id(c)]}" if isinstance(c, Element) else " ".join(c.split()) for c in element.children)
+        found[id(element)] = xxhash.xxh64_intdigest(f"{element.tag}\0{inner}") - 2**63
+    return {id(e): found[id(e)] for e in elements if e.tag in CONTAINERS}
 
 
 def article(html: str | None, template: set[int]) -> str:
@@ -136,26 +159,33 @@ def article(html: str | None, template: set[int]) -> str:
     return text_of(parse(html or ""), template)
 
 
+def _is_dropped(element: Element) -> bool:
+    """Boilerplate goes, unless only its class says so and it holds the page's main element or title."""
+    return element.boilerplate and (element.tag in BOILERPLATE or element.tag == "header" or not element.holds_main)
+
+
 def text_of(root: Element, template: set[int]) -> str:
     """Main text of a parsed page; a template is not looked for within an article or main element."""
-    found: dict[int, int] = {}
-    if template:
-        digests(root, found)
+    found = digests(root) if template else {}
 
     def read(whole: bool) -> str:
         blocks: list[list[str]] = [[]]
 
-        def walk(element: Element, within_main: bool) -> None:
-            for child in element.children:
-                if not isinstance(child, Element):
-                    if whole or within_main:
-                        blocks[-1].append(child)
-                elif not child.boilerplate and (within_main or found.get(id(child)) not in template):
-                    blocks.append([])
-                    walk(child, within_main or child.tag in MAIN)
-                    blocks.append([])
-
-        walk(root, False)
+        open_elements = [(root, iter(root.children))]
+        while open_elements:
+            element, children = open_elements[-1]
+            child = next(children, None)
+            within_main = element.within_main or element.tag in MAIN
+            if child is None:
+                open_elements.pop()
+                blocks.append([])
+            elif not isinstance(child, Element):
+                if whole or within_main:
+                    blocks[-1].append(child)
+            elif not _is_dropped(child) and (within_main or found.get(id(child)) not in template):
+                blocks.append([])
+                open_elements.append((child, iter(child.children)))
+
         texts = (" ".join(unescape("".join(b)).split()) for b in blocks)
         return "\n\n".join(t for t in texts if t)
 
@@ -167,8 +197,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages, hosts, texts, hashes = [], [], [], []
         for page, host, html in zip(*batch.columns, strict=True):
             root = parse(html.as_py() or "")
-            found: dict[int, int] = {}
-            digests(root, found)
+            found = digests(root)
             text = xxhash.xxh64_intdigest(text_of(root, set()).encode("utf-8", "surrogatepass")) - 2**63
             for digest in {None, *found.values()}:  # null stands for the page itself
                 pages.append(page)
