@@ -33,7 +33,7 @@ GROUP_GRAMS = 50_000  # distinct grams that are seated together, on average
 STEPS = 2000  # to which a log10 probability is rounded, in one
 TEXTS = 30  # scored at once, so that arrays stay in the processor's cache
 END = b""  # the end of a text counts as a token of its own
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTOR, OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -171,25 +171,40 @@ class _Counts(dict):
 
 
 class _Probabilities:
-    """Log10 probability of every gram of a run, found by hash; those that share a slot, by search."""
+    """Log10 probability of every gram of a run.
+
+    A gram's slot in the first table holds its probability, unless others share it;
+    those have slots of their own in the second, and what shares one there is searched.
+    """
 
     def __init__(self, grams: np.ndarray, log10: np.ndarray):
-        self.grams, self.log10 = grams, log10
+        self.grams, self.log10, self.tables = grams, log10, []
         self.shift = np.uint64(63 - len(grams).bit_length())
-        self.at = np.zeros(2 ** (64 - int(self.shift)), np.int32)
-        self.at[self._slot(self.grams)] = np.arange(len(grams))
-
-    def _slot(self, grams: np.ndarray) -> np.ndarray:
-        return grams.view(np.uint64) * FACTOR >> self.shift
+        left = np.arange(len(grams), dtype=np.int32)
+        for factor in (FACTOR, OTHER_FACTOR):
+            slots = self._slots(grams[left], factor)
+            last = np.zeros(2 ** (64 - int(self.shift)), np.int32)
+            last[slots] = left
+            table = np.full(len(last), np.nan, np.float32)
+            table[slots] = log10[left]
+            table[slots[last[slots] != left]] = np.nan
+            self.tables.append((factor, table))
+            left = left[np.isnan(table[slots])]
+
+    def _slots(self, grams: np.ndarray, factor: np.uint64) -> np.ndarray:
+        return (grams.view(np.uint64) * factor >> self.shift).view(np.int64)
 
     def of(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text and its end."""
         grams = py.grams(texts)
-        at = self.at[self._slot(grams)]
-        other = np.flatnonzero(self.grams[at] != grams)
-        at[other] = np.searchsorted(self.grams, grams[other])
+        (factor, table), (other_factor, other_table) = self.tables
+        found = table[self._slots(grams, factor)]
+        left = np.flatnonzero(np.isnan(found))
+        found[left] = other_table[self._slots(grams[left], other_factor)]
+        left = left[np.isnan(found[left])]
+        found[left] = self.log10[np.searchsorted(self.grams, grams[left])]
         sizes = np.array([len(t) + 1 for t in texts])
-        return np.add.reduceat(self.log10[at].astype(np.float64), np.cumsum(sizes) - sizes)
+        return np.add.reduceat(found.astype(np.float64), np.cumsum(sizes) - sizes)
 
 
 def _total(rows: pa.Table) -> pa.Table:
