@@ -33,9 +33,9 @@ def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_pa
     staging = f"{store_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
     overwrite_table(merged, staging)
     staged = spark.read.parquet(staging)
-    overwrite_partitions(bars.spread_days(staged, "trade_date", "print_id"), store_path, ["trade_date"])
+    overwrite_partitions(bars.spread_days(staged, "trade_date"), store_path, ["trade_date"])
     daily = bars.bar_aggregates(staged).select(*bars.BAR_COLUMNS).withColumn("date", F.col("trade_date"))
-    overwrite_partitions(bars.spread_days(daily, "date", "symbol"), bars_path, ["date"])
+    overwrite_partitions(bars.spread_days(daily, "date"), bars_path, ["date"])
     remove_own_folder(spark, staging)
 
 

@@ -53,8 +53,10 @@ def touched_series(spark: SparkSession, batch: DataFrame, current_path: str) ->
     recent = table.where(F.col("year") >= since).join(touched, "symbol", "left_semi").where(F.col("is_valid"))
     deep = recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW).select("symbol")
     shallow = touched.join(deep, "symbol", "left_anti")
-    full = table.join(shallow, "symbol", "left_semi").where(F.col("is_valid"))
     columns = ["symbol", "trade_date", "close_price", "is_valid"]
+    if shallow.isEmpty():
+        return recent.select(*columns)
+    full = table.join(shallow, "symbol", "left_semi").where(F.col("is_valid"))
     return recent.join(deep, "symbol", "left_semi").select(*columns).unionByName(full.select(*columns))
 
 
