@@ -75,6 +75,32 @@ def test_license_notices(spark, odd, none):
     assert licenses.license_notices(none).collect() == []
 
 
+def test_licences_are_known_by_their_wording_and_key_phrases(spark):
+    # Made-up rewordings of well-known notices, between words of no licence.
+    other = " ".join(f"w{i}" for i in range(70))
+    texts = {
+        "mit": "Permission is herewith granted, free of charge, to all people who obtain a copy of this software, to deal in it without restriction",
+        "isc": "Permission to use, copy, change and distribute this software for any purpose with or without fee is granted",
+        "agpl": "you can share it under the terms of the GNU Affero General Public License of the Free Software Foundation",
+        "": "free of charge is a copy, " + 2 * (other + " ") + "this software comes without restriction",
+        "epl,mpl": "Subject to the Mozilla Public License. " + other + " Or available under the Eclipse Public License 2.0",
+    }
+    docs = spark.createDataFrame([(i, f"{other} {t}. {other}") for i, t in enumerate(texts.values())], "doc_id long, text string")
+    got = {r.doc_id: ",".join(r.labels) for r in licenses.license_notices(docs).collect()}
+    assert got == dict(enumerate(texts))
+
+
+def test_license_phrases_match_brute_force(spark):
+    draw = random.Random(5)
+    words = ["under", "The", "MIT", "license", "apache", "version", "2", "cc", "by", "nc"]
+    phrases = [*licenses.NOTICES, "x"]
+    texts = [" ".join(draw.choice([draw.choice(words), draw.choice(phrases)]) for _ in range(draw.randrange(60))) for _ in range(60)]
+    got = {r.doc_id: r.notices for r in licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        have = text.lower().split()
+        assert got[i] == sorted(s for p in licenses.NOTICES for s in range(len(have)) if have[s : s + len(p.split())] == p.split())
+
+
 def test_languages_of_held_out_texts(spark, odd):
     words = {"xx": ["kalo", "mira", "tosk"], "yy": ["brun", "welt", "grau"], "zz": ["été", "où", "ça"]}
     draw = random.Random(1)
