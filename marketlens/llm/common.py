@@ -51,6 +51,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``docs``, stored with a number of its own for every row, and the name of that new column."""
+    name = "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), job), name
+
+
+def first_of_each(rows: DataFrame, row: str, groups: DataFrame, id_col: str, job: str) -> DataFrame:
+    """The rows that stay when each group keeps one: that with the smallest id, the first of several, null ids last.
+
+    ``rows`` are ``numbered`` in column ``row``; ``groups`` holds these numbers and a ``group`` for each.
+    """
+    members = stored(rows.select(row, F.col(id_col).alias("own id")).join(groups, row), f"{job}/members")
+    order = F.struct(F.col("own id").isNull().alias("no id"), "own id", row)
+    first = members.groupBy("group").agg(F.min(order).getField(row).alias(row))
+    dropped = stored(members.join(first, row, "left_anti").select(row), f"{job}/dropped")
+    return rows.join(dropped, row, "left_anti").drop(row)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into short ones, so that results for long texts stay small too."""
     for batch in batches:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import alnum_words, slices
+from marketlens.llm.common import alnum_words, numbered, slices, stored
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1_000_000  # words of benchmark text that the tasks hold at once
@@ -114,10 +114,14 @@ def contamination(
     ids of the items found, as strings) and ``contaminated``.
 
     Null texts have no words. Items with a null id count for the hits but are not
-    named. If the benchmark takes several blocks, rows that repeat an id and its
-    text become one row. Either table may be empty.
+    named. Ids of documents may be null or repeat, and either table may be empty.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    parts = list(blocks(benchmark, item_id_col, item_text_col, block_words)) or [[]]
+    if len(parts) > 1:  # what the blocks find in a row is put together by the row's number
+        docs, _ = numbered(docs, "decontaminate/rows")
+    else:
+        docs = docs.withColumn("row", F.lit(0).cast("long"))
     id_type = docs.schema["id"].dataType.simpleString()
 
     def scan(items: list[Item]) -> DataFrame:
@@ -133,15 +137,14 @@ def contamination(
                     hits.append(sorted(places))
                     names.append(sorted({items[i][0] for i in found if items[i][0] is not None}))
                 columns = [pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_words", "hits", "items"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["id", "row", "n_words", "hits", "items"])
 
-        return docs.mapInArrow(run, f"id {id_type}, n_words long, hits array<int>, items array<string>")
+        return docs.mapInArrow(run, f"id {id_type}, row long, n_words long, hits array<int>, items array<string>")
 
-    scans = [scan(items) for items in blocks(benchmark, item_id_col, item_text_col, block_words)] or [scan([])]
-    found = reduce(DataFrame.union, scans)
-    if len(scans) > 1:
+    found = reduce(DataFrame.union, map(scan, parts))
+    if len(parts) > 1:
         merged = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")]
-        found = found.groupBy("id", "n_words").agg(*merged)
+        found = found.groupBy("row", "id", "n_words").agg(*merged)
     n_hit = F.size("hits").cast("long")
     return found.select(
         F.col("id").alias(id_col),
@@ -150,3 +153,11 @@ def contamination(
         F.array_sort("items").alias("items"),
         ((n_hit > 0) & (LEAST_SHARE * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``contamination`` leaves clean; their ids play no part."""
+    rows, row = numbered(docs, "decontaminate/documents")
+    found = contamination(rows, benchmark, row, text_col)
+    rejected = stored(found.where("contaminated").select(row), "decontaminate/rejected")
+    return rows.join(rejected, row, "left_anti").drop(row)

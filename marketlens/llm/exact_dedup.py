@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import first_of_each, numbered, stored
 
 FAN_IN_BITS = 6
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -65,9 +65,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when each group of equal texts keeps its smallest id.
+    """The rows of ``docs`` that stay when each group of equal texts keeps one.
 
-    Rows with a null id stay: nothing tells which of them was meant.
+    That is the row with the smallest id, and the first of several with that id.
+    A null id comes last. Rows are told apart by themselves, not by their ids: a
+    row delivered twice stays once, and an id with two texts can lose one of them.
     """
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(stored(dropped, "exact_dedup/dropped"), id_col, "left_anti").select(docs.columns)
+    rows, row = numbered(docs, "exact_dedup/rows")
+    groups = exact_duplicates(rows, row, text_col).select(row, F.col("keep_id").alias("group"))
+    return first_of_each(rows, row, groups, id_col, "exact_dedup")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import LOWER_BYTES, encoded, slices, stored, whole_groups
+from marketlens.llm.common import LOWER_BYTES, encoded, first_of_each, numbered, slices, stored, whole_groups
 from marketlens.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -157,7 +157,11 @@ def near_duplicates(
 def one_per_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of near-duplicates keeps its smallest id."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(stored(dropped, "simhash/dropped"), id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay when each group of near-duplicates keeps one.
+
+    That is the row with the smallest id, and the first of several with that id; a
+    null id comes last. Ids may repeat: rows are told apart by themselves.
+    """
+    rows, row = numbered(docs, "simhash/rows")
+    groups = near_duplicates(rows, row, text_col, shingle_words, max_bits).select(row, F.col("component_id").alias("group"))
+    return first_of_each(rows, row, groups, id_col, "simhash")

@@ -21,7 +21,7 @@ from marketlens.llm.common import WORD_BYTES, encoded, slices
 
 # Labelled documents to fit on, at most; scoring covers all rows.
 MAX_TRAINING_DOCS = 6000
-MAX_EVIDENCE_WORDS = 400
+TOXIC = 0.5  # the score from which on a document counts as toxic
 MIN_DOCS = 3  # labelled documents that hold an evidence word, at least
 MIN_DEVIATIONS = 5.0  # by which toxic documents among them exceed the expected number
 # A sentence's logit before its evidence counts: a word must earn its weight.
@@ -67,7 +67,7 @@ def evidence_words(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
     share = toxic.mean() if len(toxic) else 0
     deviations = {w: (k - docs[w] * share) / np.sqrt(docs[w] * share * (1 - share)) for w, k in hits.items() if docs[w] >= MIN_DOCS and share < 1}
     strong = sorted((-z, w) for w, z in deviations.items() if z >= MIN_DEVIATIONS)
-    return [w for _, w in strong[:MAX_EVIDENCE_WORDS]]
+    return [w for _, w in strong]
 
 
 def fit(rows: list[tuple[str | None, int]], steps: int = 400, rate: float = 0.1, decay: float = 3e-5) -> Model:
@@ -136,3 +136,14 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, score double, offending array<struct<sentence: string, score: double>>"
     return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(run, schema)
+
+
+def without_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``TOXIC``, decided where they are read."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array([model.score(t.as_py())[0] < TOXIC for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

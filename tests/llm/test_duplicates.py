@@ -53,6 +53,14 @@ def test_exact_duplicates_of_repeated_rows_and_null_ids(spark):
     assert got == [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)]
 
 
+@pytest.mark.parametrize("operator", [exact_dedup.without_copies, simhash.one_per_group])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, operator):
+    rows = [(1, "a b c", 0), (1, "a b c", 0), (1, "d e f", 0), (2, "d e f", 1), (None, "g h i", 0), (None, "g h i", 0), (None, "a b c", 2), (3, None, 0)]
+    got = operator(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert got.columns == ["doc_id", "text", "row"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[7]], key=str)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

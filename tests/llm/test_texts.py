@@ -62,6 +62,10 @@ def test_benchmark_passages(spark, odd, block_words):
         5: (5, 4, [], True), 6: (0, 0, [], False), 7: (40, 40, ["7"], True),
     }
     assert decontaminate.contamination(odd, items.limit(0)).count() == len(ODD)
+    same_id = spark.createDataFrame([(1, item[:60]), (1, "a b " * 8), (None, "c"), (None, "c")], "doc_id long, text string")
+    found = decontaminate.contamination(same_id, items, block_words=block_words)
+    assert sorted((r.n_words, r.n_hit) for r in found.collect()) == [(1, 0), (1, 0), (16, 14), (18, 17)]
+    assert sorted(r.text for r in decontaminate.without_contaminated(same_id, items).collect()) == ["c", "c"]
 
 
 def test_license_notices(spark, odd, none):
@@ -123,6 +127,8 @@ def test_toxic_documents_and_their_sentences(spark, odd):
     got = {r.doc_id: r for r in toxicity.toxicity(docs, model).collect()}
     assert all((got[i].score >= 0.5) == bool(label) for i, _, label in texts)
     assert all(len(got[i].offending) == label and all("You" in s.sentence for s in got[i].offending) for i, _, label in texts)
+    assert {r.doc_id for r in toxicity.without_toxic(docs, model).collect()} == {i for i, _, label in texts if not label}
+    assert toxicity.without_toxic(odd, model).count() == len(ODD)
     assert toxicity.toxicity(odd, model).where("score between 0 and 0.5").count() == len(ODD)
     assert toxicity.fit([]).weights == {}
 
