@@ -19,8 +19,7 @@ from marketlens.llm.common import read_table, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score below one half; the model learns from all labels of ``docs``."""
     model = toxicity.train(docs, read_table(spark, base_dir, "labels"))
-    rejected = toxicity.toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(stored(rejected, "pipeline/toxic"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,9 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    found = decontaminate.contamination(docs, read_table(spark, base_dir, "benchmark"))
-    rejected = found.where("contaminated").select("doc_id")
-    return docs.join(stored(rejected, "pipeline/contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.without_contaminated(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
