@@ -1,42 +1,39 @@
 """Streaming daily bars from trade prints, late prints included.
 
-The stream keeps a store of countable prints (not cancelled, one row per
-print_id) partitioned by trade date. For each batch, the dates it touches
-are re-derived from the stored prints plus the batch, de-duplicated on
-print_id, and rewritten; then the bars of those dates are rebuilt from the
-store. A re-sent print therefore never counts twice, a print days late
-updates its own day, and a replayed batch changes nothing.
+The stream keeps a store of the prints that were not cancelled, with the
+columns bars need, partitioned by trade date. Each batch is added to the store
+once and never rewritten; then the bars of the dates it touches are rebuilt from
+the store, where every print_id counts once. A re-sent print therefore never
+counts twice, a print days late updates its own day, and a replayed batch
+changes no bar.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.functions.dates import utc_date
 from marketlens.operators import bars
-from marketlens.sinks.tables import overwrite_partitions, overwrite_table, remove_own_folder, table_exists, values_of
-from marketlens.streaming.common import file_stream, run_merge
+from marketlens.sinks.tables import append_partitions, overwrite_partitions, values_of
+from marketlens.streaming.common import FILES_PER_BATCH, file_stream, run_merge
 
 
 def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_path: str) -> None:
-    """Fold one batch of prints into the print store and refresh its days' bars."""
-    fresh = bars.countable_prints(batch)
-    if table_exists(spark, store_path):
-        dates = values_of(fresh, "trade_date")
-        stored = spark.read.parquet(store_path).where(F.col("trade_date").isin(dates)).select(*fresh.columns)
-        fresh = stored.unionByName(fresh)
-    merged = fresh.dropDuplicates(["print_id"])
-    staging = f"{store_path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-    overwrite_table(merged, staging)
-    staged = spark.read.parquet(staging)
-    overwrite_partitions(bars.spread_days(staged, "trade_date"), store_path, ["trade_date"])
-    daily = bars.bar_aggregates(staged).select(*bars.BAR_COLUMNS).withColumn("date", F.col("trade_date"))
+    """Add one batch of prints to the print store and refresh its days' bars."""
+    fresh = batch.where(~F.col("is_cancel")).select(*bars.BAR_INPUTS, "is_cancel")
+    fresh = fresh.withColumn("trade_date", utc_date("trade_ts", batch.schema["trade_ts"].dataType))
+    dates = values_of(fresh, "trade_date")
+    if not dates:
+        return
+    append_partitions(bars.spread_days(fresh, "trade_date"), store_path, ["trade_date"])
+    # Prints without a time share a day of their own, which ``isin`` never finds.
+    touched = F.col("trade_date").isin(dates) | F.col("trade_date").isNull()
+    stored = spark.read.schema(fresh.schema).parquet(store_path).where(touched)
+    daily = bars.daily_bars(stored).withColumn("date", F.col("trade_date"))
     overwrite_partitions(bars.spread_days(daily, "date"), bars_path, ["date"])
-    remove_own_folder(spark, staging)
 
 
 def start_bars_stream(
@@ -46,7 +43,7 @@ def start_bars_stream(
     store_path: str,
     bars_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream print files from ``source_dir`` into the print store and bars table."""

@@ -10,7 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+# Files taken into one batch. Each merge rewrites what its batch touches, so files that
+# arrive together are merged together: their number says nothing about the rows they hold.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files arriving in ``source_dir`` as a stream (fixed schema, no inference)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 

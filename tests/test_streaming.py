@@ -1,14 +1,16 @@
-"""Streaming merges on made-up deliveries: the trend label refresh reads only
+"""Streaming merges on made-up deliveries: files that arrive together are merged
+once, stored prints are not written again, and the trend label refresh reads only
 the history it needs and still equals a full recomputation."""
 
 import datetime as dt
+import pathlib
 import tempfile
 from decimal import Decimal as D
 
 import frames
-from marketlens.operators import prices
+from marketlens.operators import bars, prices
 from marketlens.plans import feed_jobs
-from marketlens.streaming import trend_feed
+from marketlens.streaming import bars_feed, trend_feed
 
 
 def _rows(symbol, start, n, step_days, base):
@@ -32,3 +34,38 @@ def test_touched_series_gives_the_full_recomputation(spark):
     partial = sorted(trend_feed.latest_signals(trend_feed.touched_series(spark, late, f"{out}/current")).collect())
     full = sorted(trend_feed.latest_signals(prices.current_prices(deliveries.unionByName(late))).collect())
     assert partial == full and len(full) == 2
+
+
+def _prints(spark, ids, day=4):
+    """Made-up prints of one day, the price of each its id."""
+    at = dt.datetime(2024, 3, day, 15)
+    return spark.createDataFrame([(i, "AAA", at + dt.timedelta(minutes=i), D(i), 1, "X", None, False, at) for i in ids], frames.PRINT_SCHEMA)
+
+
+def test_stored_prints_are_not_written_again(spark):
+    out = tempfile.mkdtemp(prefix="bars-")
+    batches = [_prints(spark, range(1, 6)), _prints(spark, range(4, 9)), _prints(spark, range(4, 9))]  # re-sent prints, a replayed batch
+    stored = set()
+    for batch in batches:
+        bars_feed.merge_prints(spark, batch, f"{out}/store", f"{out}/bars")
+        files = set(pathlib.Path(f"{out}/store").rglob("*.parquet"))
+        assert stored < files
+        stored = files
+    want = bars.daily_bars(_prints(spark, range(1, 9))).collect()
+    assert feed_jobs.read_bars(spark, f"{out}/bars").collect() == want and want[0]["print_count"] == 8
+
+
+def _batches_of_five_files(rows, start):
+    """Number of batches in which a loader merges five files that arrive together."""
+    out = tempfile.mkdtemp(prefix="stream-")
+    rows.repartition(5).write.parquet(f"{out}/feed")
+    assert len(list(pathlib.Path(f"{out}/feed").glob("*.parquet"))) == 5
+    start(f"{out}/feed", rows.schema, out).awaitTermination()
+    return len(list(pathlib.Path(f"{out}/checkpoint/commits").glob("[0-9]*")))
+
+
+def test_prints_that_arrive_together_are_merged_once(spark):
+    def start(feed, schema, out):
+        return bars_feed.start_bars_stream(spark, feed, schema, f"{out}/store", f"{out}/bars", f"{out}/checkpoint")
+
+    assert _batches_of_five_files(_prints(spark, range(1, 41)), start) == 1
