@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import frames
 from marketlens.operators import bars, prices
 from marketlens.plans import feed_jobs
-from marketlens.streaming import bars_feed, trend_feed
+from marketlens.streaming import bars_feed, price_loader, trend_feed
 
 
 def _rows(symbol, start, n, step_days, base):
@@ -69,3 +69,10 @@ def test_prints_that_arrive_together_are_merged_once(spark):
         return bars_feed.start_bars_stream(spark, feed, schema, f"{out}/store", f"{out}/bars", f"{out}/checkpoint")
 
     assert _batches_of_five_files(_prints(spark, range(1, 41)), start) == 1
+
+
+def test_prices_that_arrive_together_are_merged_once(spark):
+    def start(feed, schema, out):
+        return price_loader.start_price_load(spark, feed, schema, f"{out}/current", f"{out}/rejects", f"{out}/checkpoint")
+
+    assert _batches_of_five_files(frames.closes(spark, range(10, 50)), start) == 1
