@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import frames
 from marketlens.operators import bars, prices
 from marketlens.plans import feed_jobs
-from marketlens.streaming import bars_feed, price_loader, trend_feed
+from marketlens.streaming import bars_feed, fundamentals_feed, price_loader, trend_feed
 
 
 def _rows(symbol, start, n, step_days, base):
@@ -76,3 +76,12 @@ def test_prices_that_arrive_together_are_merged_once(spark):
         return price_loader.start_price_load(spark, feed, schema, f"{out}/current", f"{out}/rejects", f"{out}/checkpoint")
 
     assert _batches_of_five_files(frames.closes(spark, range(10, 50)), start) == 1
+
+
+def test_messages_that_arrive_together_are_merged_once(spark):
+    def start(feed, schema, out):
+        return fundamentals_feed.start_fundamentals_stream(spark, feed, schema, f"{out}/summary", f"{out}/checkpoint")
+
+    at = dt.datetime(2024, 3, 4)
+    messages = [(i, i % 7, "upsert", "Energy", D(i), None, None, at, at) for i in range(40)]
+    assert _batches_of_five_files(spark.createDataFrame(messages, frames.UPDATE_SCHEMA), start) == 1
