@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators import trend
 from marketlens.operators.partitioning import by_series, hash_bucket
 from marketlens.plans.feed_jobs import refresh_current_prices
+from marketlens.session import materialize
 from marketlens.sinks.tables import overwrite_partitions, replace_touched_partitions, table_exists, values_of
-from marketlens.streaming.common import file_stream, run_merge
+from marketlens.streaming.common import FILES_PER_BATCH, file_stream, run_merge
 
 BUCKETS = 64
 SIGNAL_COLUMNS = ["symbol", "trade_date", "market_signal"]
@@ -51,7 +52,7 @@ def touched_series(spark: SparkSession, batch: DataFrame, current_path: str) ->
     since = batch.agg(F.max(F.year("trade_date"))).first()[0] - 1
     table = spark.read.parquet(current_path)
     recent = table.where(F.col("year") >= since).join(touched, "symbol", "left_semi").where(F.col("is_valid"))
-    deep = recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW).select("symbol")
+    deep = materialize(recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW).select("symbol"))
     shallow = touched.join(deep, "symbol", "left_anti")
     columns = ["symbol", "trade_date", "close_price", "is_valid"]
     if shallow.isEmpty():
@@ -64,7 +65,8 @@ def merge_signals(spark: SparkSession, batch: DataFrame, current_path: str, quar
     """Fold one batch of deliveries into the current table and refresh the labels it touches."""
     refresh_current_prices(spark, batch, current_path, quarantine_path)
     touched = batch.select("symbol").distinct().withColumn("bucket", _bucket())
-    fresh = latest_signals(touched_series(spark, batch, current_path)).withColumn("bucket", _bucket())
+    # A row per symbol is left: brought together by bucket, each bucket is one file, not one per task.
+    fresh = latest_signals(touched_series(spark, batch, current_path)).withColumn("bucket", _bucket()).repartition("bucket")
     if table_exists(spark, signal_path):
         buckets = values_of(touched, "bucket")
         kept = (
@@ -90,7 +92,7 @@ def start_trend_stream(
     quarantine_path: str,
     signal_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream deliveries from ``source_dir``, keeping the label table current."""

@@ -71,6 +71,13 @@ def test_prints_that_arrive_together_are_merged_once(spark):
     assert _batches_of_five_files(_prints(spark, range(1, 41)), start) == 1
 
 
+def test_labels_of_prices_that_arrive_together_are_refreshed_once(spark):
+    def start(feed, schema, out):
+        return trend_feed.start_trend_stream(spark, feed, schema, f"{out}/current", f"{out}/rejects", f"{out}/signals", f"{out}/checkpoint")
+
+    assert _batches_of_five_files(frames.closes(spark, range(10, 50)), start) == 1
+
+
 def test_prices_that_arrive_together_are_merged_once(spark):
     def start(feed, schema, out):
         return price_loader.start_price_load(spark, feed, schema, f"{out}/current", f"{out}/rejects", f"{out}/checkpoint")
