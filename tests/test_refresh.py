@@ -6,7 +6,10 @@ import tempfile
 import pytest
 
 from compare import rows_of_spark
+from marketlens.operators import returns, trend
 from marketlens.plans import company_reports as co
+from marketlens.plans import market_reports as mk
+from marketlens.plans import price_reports as px
 from marketlens.plans import refresh
 from marketlens.plans import study_reports as studies
 from marketlens.sources.tables import read_table
@@ -29,6 +32,35 @@ def test_refresh_writes_every_table_of_its_manifest(spark, data_root, monkeypatc
     assert studies.restated_monthly_returns(spark, f"{out}/current").count() == 0
 
 
+def test_reports_share_closes_returns_sums_and_prints(spark, data_root, monkeypatch):
+    base, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+
+    def shared(spark, folder):
+        series = px.closes(spark, folder)
+        frames = {
+            "closes": series,
+            "returns": returns.with_daily_return(series),
+            "sums": trend.with_moving_sums(series),
+            "prints": mk.bar_prints(spark, folder),
+        }
+        return {name for name, frame in frames.items() if frame.storageLevel.useMemory}
+
+    seen = {}
+
+    def report(name):
+        def build(spark, folder):
+            seen[name] = shared(spark, folder)
+            return px.monthly_returns(spark, folder)
+
+        return build
+
+    monkeypatch.setattr(refresh, "REPORTS", {"current": report("current")})
+    monkeypatch.setattr(refresh, "HISTORY_REPORTS", {"history": report("history")})
+    refresh.run_refresh(spark, base, out)
+    assert seen == {"current": {"closes", "returns", "sums", "prints"}, "history": {"closes"}}
+    assert not shared(spark, f"{out}/current") | shared(spark, base)
+
+
 @pytest.mark.parametrize("preview,table,size", [(co.companies_preview, "companies", 10), (co.prices_preview, "daily_prices", 5)])
 def test_previews_show_whole_rows(spark, data_root, preview, table, size):
     base = os.path.join(data_root, "sf0.001")
