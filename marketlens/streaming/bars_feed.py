@@ -1,15 +1,16 @@
 """Streaming daily bars from trade prints, late prints included.
 
 The stream keeps a store of the prints that were not cancelled, with the
-columns bars need, partitioned by trade date. Each batch is added to the store
-once and never rewritten; then the bars of the dates it touches are rebuilt from
-the store, where every print_id counts once. A re-sent print therefore never
-counts twice, a print days late updates its own day, and a replayed batch
-changes no bar.
+columns bars need, partitioned by trade date. The bars of the dates a batch
+touches are rebuilt from its own prints and those that the store holds for these
+dates, where every print_id counts once; then the batch is added to the store,
+which is never rewritten. A re-sent print therefore never counts twice, a print
+days late updates its own day, and a replayed batch changes no bar.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,19 +22,30 @@ from marketlens.sinks.tables import append_partitions, overwrite_partitions, val
 from marketlens.streaming.common import FILES_PER_BATCH, file_stream, run_merge
 
 
+PRINT_COLUMNS = [*bars.BAR_INPUTS, "is_cancel"]
+
+
+def stored_prints(spark: SparkSession, store_path: str, like: DataFrame) -> DataFrame:
+    """The print store with the columns of ``like``; no rows before its first batch."""
+    try:
+        return spark.read.schema(like.schema).parquet(store_path)
+    except AnalysisException:
+        return like.limit(0)
+
+
 def merge_prints(spark: SparkSession, batch: DataFrame, store_path: str, bars_path: str) -> None:
-    """Add one batch of prints to the print store and refresh its days' bars."""
-    fresh = batch.where(~F.col("is_cancel")).select(*bars.BAR_INPUTS, "is_cancel")
+    """Refresh the bars of the days a batch of prints touches and add it to the print store."""
+    fresh = batch.where(~F.col("is_cancel")).select(*PRINT_COLUMNS)
     fresh = fresh.withColumn("trade_date", utc_date("trade_ts", batch.schema["trade_ts"].dataType))
     dates = values_of(fresh, "trade_date")
     if not dates:
         return
-    append_partitions(bars.spread_days(fresh, "trade_date"), store_path, ["trade_date"])
     # Prints without a time share a day of their own, which ``isin`` never finds.
     touched = F.col("trade_date").isin(dates) | F.col("trade_date").isNull()
-    stored = spark.read.schema(fresh.schema).parquet(store_path).where(touched)
-    daily = bars.daily_bars(stored).withColumn("date", F.col("trade_date"))
+    earlier = stored_prints(spark, store_path, fresh).where(touched)
+    daily = bars.daily_bars(earlier.unionByName(fresh)).withColumn("date", F.col("trade_date"))
     overwrite_partitions(bars.spread_days(daily, "date"), bars_path, ["date"])
+    append_partitions(bars.spread_days(fresh, "trade_date"), store_path, ["trade_date"])
 
 
 def start_bars_stream(
@@ -51,5 +63,5 @@ def start_bars_stream(
     def merge(batch: DataFrame) -> None:
         merge_prints(batch.sparkSession, batch, store_path, bars_path)
 
-    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
+    stream = file_stream(spark, source_dir, schema, max_files_per_trigger).select(*PRINT_COLUMNS)
     return run_merge(stream, merge, checkpoint_path, "bars_feed", available_now)

@@ -55,6 +55,27 @@ def test_stored_prints_are_not_written_again(spark):
     assert feed_jobs.read_bars(spark, f"{out}/bars").collect() == want and want[0]["print_count"] == 8
 
 
+def test_bars_are_built_without_reading_the_batch_back_from_the_store(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="bars-")
+    monkeypatch.setattr(bars_feed, "append_partitions", lambda *_: None)
+    bars_feed.merge_prints(spark, _prints(spark, range(1, 6)), f"{out}/store", f"{out}/bars")
+    assert feed_jobs.read_bars(spark, f"{out}/bars").collect() == bars.daily_bars(_prints(spark, range(1, 6))).collect()
+
+
+def test_odd_prints_count_once_across_batches(spark):
+    """Made-up prints without a time, price or size, re-sent and cancelled ones, in batches that share their days."""
+    at, out = dt.datetime(2024, 3, 4, 15), tempfile.mkdtemp(prefix="bars-")
+
+    def row(i, ts=at, price=D(5), size=1, cancel=False):
+        return (i, "AAA", ts, price, size, "X", None, cancel, at)
+
+    parts = [[row(1), row(2, ts=None), row(3, cancel=True)], [row(4, cancel=True)], [row(1), row(2, ts=None), row(5, ts=None, price=D(7)), row(6, price=None, size=None)]]
+    for part in parts:
+        bars_feed.merge_prints(spark, spark.createDataFrame(part, frames.PRINT_SCHEMA), f"{out}/store", f"{out}/bars")
+    want = bars.daily_bars(spark.createDataFrame(sum(parts, []), frames.PRINT_SCHEMA)).collect()
+    assert sorted(map(str, feed_jobs.read_bars(spark, f"{out}/bars").collect())) == sorted(map(str, want)) and len(want) == 2
+
+
 def _batches_of_five_files(rows, start):
     """Number of batches in which a loader merges five files that arrive together."""
     out = tempfile.mkdtemp(prefix="stream-")
