@@ -45,20 +45,21 @@ def touched_series(spark: SparkSession, batch: DataFrame, current_path: str) ->
     A symbol's latest label depends only on its last ``SLOW`` valid rows. Rows
     from the year before the batch's latest year onward are read first
     (partition pruning on year); a symbol with at least ``SLOW`` valid rows
-    there has its whole trailing window inside them. Only the other touched
-    symbols (new listings, sparse series) are read over their full history.
+    there has its whole trailing window inside them. Only for the other touched
+    symbols (new listings, sparse series) are the years before read as well.
     """
     touched = batch.select("symbol").distinct()
     since = batch.agg(F.max(F.year("trade_date"))).first()[0] - 1
-    table = spark.read.parquet(current_path)
-    recent = table.where(F.col("year") >= since).join(touched, "symbol", "left_semi").where(F.col("is_valid"))
-    deep = materialize(recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW).select("symbol"))
-    shallow = touched.join(deep, "symbol", "left_anti")
+    table = spark.read.parquet(current_path).where(F.col("is_valid"))
+    recent = table.where(F.col("year") >= since)
+    deep = recent.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= SLOW)
+    shallow = materialize(touched.join(deep, "symbol", "left_anti"))
     columns = ["symbol", "trade_date", "close_price", "is_valid"]
+    series = recent.join(touched, "symbol", "left_semi").select(*columns)
     if shallow.isEmpty():
-        return recent.select(*columns)
-    full = table.join(shallow, "symbol", "left_semi").where(F.col("is_valid"))
-    return recent.join(deep, "symbol", "left_semi").select(*columns).unionByName(full.select(*columns))
+        return series
+    before = table.where((F.col("year") < since) | F.col("year").isNull()).join(shallow, "symbol", "left_semi")
+    return series.unionByName(before.select(*columns))
 
 
 def merge_signals(spark: SparkSession, batch: DataFrame, current_path: str, quarantine_path: str, signal_path: str) -> None:

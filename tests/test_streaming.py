@@ -8,6 +8,8 @@ import tempfile
 from decimal import Decimal as D
 
 import frames
+from pyspark.sql import functions as F
+
 from marketlens.operators import bars, prices
 from marketlens.plans import feed_jobs
 from marketlens.streaming import bars_feed, fundamentals_feed, price_loader, trend_feed
@@ -36,6 +38,49 @@ def test_touched_series_gives_the_full_recomputation(spark):
     assert partial == full and len(full) == 2
 
 
+def test_no_year_is_read_twice_for_symbols_with_short_series(spark):
+    out = tempfile.mkdtemp(prefix="trend-")
+    rows = spark.createDataFrame(_rows("SPARSE", dt.date(2016, 1, 1), 150, 20, 50), frames.PRICE_SCHEMA)
+    feed_jobs.refresh_current_prices(spark, rows, f"{out}/current", f"{out}/quarantine")
+    series = trend_feed.touched_series(spark, rows, f"{out}/current")
+    plan = series._jdf.queryExecution().simpleString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and all("PartitionFilters: []" not in line for line in scans)
+    assert series.count() == 150
+
+
+def test_sessions_without_a_date_or_symbol_keep_their_part_in_labels(spark):
+    """Made-up deliveries with null dates and symbols, merged in two batches."""
+    out, at = tempfile.mkdtemp(prefix="trend-"), frames.BASE_TIME
+    first = [("AAA", None, None, None, None, D(900), 1, "x", at), (None, dt.date(2024, 1, 3), None, None, None, D(5), 1, "x", at)]
+    first += _rows("AAA", dt.date(2021, 1, 1), 120, 10, 50)
+    for rows in (first, _rows("AAA", dt.date(2024, 5, 1), 3, 1, 60)):
+        batch = spark.createDataFrame(rows, frames.PRICE_SCHEMA)
+        trend_feed.merge_signals(spark, batch, f"{out}/current", f"{out}/quarantine", f"{out}/signals")
+    series = trend_feed.touched_series(spark, batch, f"{out}/current")
+    assert series.count() == 124 and series.where("trade_date is null").count() == 1
+    got = trend_feed.read_signals(spark, f"{out}/signals").collect()
+    assert [(r.symbol, r.trade_date) for r in got] == [("AAA", dt.date(2024, 5, 3))]
+
+
+def test_merged_prices_are_written_once(spark, monkeypatch):
+    out, written = tempfile.mkdtemp(prefix="prices-"), []
+    write = feed_jobs.overwrite_table
+    monkeypatch.setattr(feed_jobs, "overwrite_table", lambda df, path: (written.append(df.columns), write(df, path)))
+    for base in (50, 60):
+        rows = spark.createDataFrame(_rows("AAA", dt.date(2023, 12, 1), 60, 1, base), frames.PRICE_SCHEMA)
+        feed_jobs.refresh_current_prices(spark, rows, f"{out}/current", f"{out}/quarantine")
+    assert {tuple(c) for c in written} == {(*feed_jobs.REJECT_COLUMNS, "year")}
+    assert feed_jobs.read_current_prices(spark, f"{out}/current").count() == 60
+
+
+def test_prices_kept_by_year_are_not_sorted_again_for_their_table(spark):
+    rows = spark.createDataFrame([], frames.PRICE_SCHEMA).withColumn("year", F.year("trade_date"))
+    current = prices.current_prices(rows, partition_by_symbol=False, period="year")
+    sorts = [df._jdf.queryExecution().executedPlan().toString().count("Sort [") for df in (current, current.sortWithinPartitions("year"))]
+    assert sorts[0] == sorts[1]
+
+
 def _prints(spark, ids, day=4):
     """Made-up prints of one day, the price of each its id."""
     at = dt.datetime(2024, 3, day, 15)
