BPE: Latin-1 texts are cut into words at once

Symptom: op1_bpe spent most of its time in Python, and more than twice as much on texts with accented letters as on plain English ones of the same size.
Evidence: Encoding took 9.9 CPU seconds for 13.1 MB of texts with a letter beyond ASCII, and 3.9 for 13.7 MB of pure ASCII. Each piece with such a letter was normalised and cut by calls of its own into the tokenizers library.
Fix: One regular expression cuts a whole text, if all its characters are Latin-1. Their letters, digits and cases are the same in every Unicode version. Other texts are cut as before. Merging by priority queue is unchanged.
Effect: at 0.6 GB of input CPU 686 -> 502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5598 -> 4430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 132 -> 104 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-Texts are cut at white space, and each distinct piece is encoded once per
-worker. Within a word, a priority queue holds the possible merges by rank over
-a doubly linked list of symbols; an entry whose symbols have changed meanwhile
-is stale and skipped. Decoding joins the vocabulary's strings.
+Texts in Latin-1 characters, English and most of Western Europe's, are cut into
+words at once. Others are cut at white space first, and each distinct piece is
+encoded once per worker. Within a word, a priority queue holds the possible
+merges by rank over a doubly linked list of symbols; an entry whose symbols have
+changed meanwhile is stale and skipped. Decoding joins the vocabulary's strings.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from marketlens.llm.common import slices
 VOCABULARY = "word_bpe_49k.json"
 CACHED = 150_000  # pieces whose tokens a worker remembers, and as many words
 
-# Words of a lower-cased ASCII piece: clitics, letters, single digits, other signs.
-WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+# Words of a lower-cased Latin-1 text: clitics, letters, single digits, other signs.
+SPACES, LETTERS, DIGITS = " \t-\r\x85\xa0", "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
+WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{SPACES}{LETTERS}{DIGITS}]+")
+BEYOND_LATIN_1 = re.compile("[^\x00-\xff]")
 # Python counts these as white space, Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
@@ -54,7 +57,7 @@ class WordBpe:
         self.final = [vocabulary[names[b] + suffix] for b in range(256)]
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
-        # Letters and cases beyond ASCII are those of the Unicode version that the vocabulary's library has.
+        # Letters and cases beyond Latin-1 are those of the Unicode version that the vocabulary's library has.
         rules = Tokenizer.from_file(path)
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.words: dict[str, bytes] = {}
@@ -99,7 +102,7 @@ class WordBpe:
 
     def split(self, part: str) -> list[str]:
         """Lower-case words of ``part``."""
-        if part.isascii():
+        if not BEYOND_LATIN_1.search(part):
             return WORDS.findall(part.lower())
         plain = self.normalize(part)
         return [plain[start:end] for _, (start, end) in self.cut(plain)]
@@ -120,6 +123,9 @@ class WordBpe:
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers; null counts as empty."""
         text = text or ""
+        if not BEYOND_LATIN_1.search(text) and not (self.special_pattern and self.special_pattern.search(text)):
+            known, word = self.words.get, self.word
+            return b"".join([word(w) if (ids := known(w)) is None else ids for w in WORDS.findall(text.lower())])
         pieces = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
         known, piece = self.pieces.get, self.piece
         return b"".join([piece(p) if (ids := known(p)) is None else ids for p in pieces])

@@ -37,6 +37,21 @@ def test_bpe_encodes_and_decodes_as_the_tokenizers_library(text):
     assert bpe.load(path).decode(ours) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_every_latin_1_character_is_cut_as_in_the_tokenizers_library():
+    path = bpe.vocabulary_path(None)
+    for c in map(chr, range(256)):
+        for text in (f"Ab{c}Cd {c}{c} 1{c}2 '{c}s", f"{c}\u0301 x{c}\u20ac"):
+            assert np.frombuffer(bpe.load(path).encode(text), "<u4").tolist() == library(path).encode(text, add_special_tokens=False).ids
+
+
+def test_latin_1_texts_are_encoded_without_cutting_pieces(monkeypatch):
+    words = bpe.WordBpe(bpe.vocabulary_path(None))
+    want = words.encode("Crème brûlée, façon GRAND-MÈRE, ½ l \u20ac")
+    monkeypatch.setattr(words, "piece", None)
+    monkeypatch.setattr(words, "cut", None)
+    assert words.encode("Crème brûlée, façon GRAND-MÈRE, ½ l") == want[: -len(library(bpe.vocabulary_path(None)).encode("\u20ac", add_special_tokens=False).ids) * 4]
+
+
 def library(path, loaded={}):
     if path not in loaded:
         loaded[path] = Tokenizer.from_file(os.fspath(path))
